@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.session import checkpoint_root
 
@@ -62,3 +63,77 @@ def first_n_per_group(df: DataFrame, group, order, n: int, name: str = "rank") -
     w = Window.partitionBy(*_cols(group)).orderBy(*_cols(order))
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n) \
         .withColumn(name, F.col(name).cast("int"))
+
+
+def group_positions(df: DataFrame, group, order, name: str = "pos", start: int = 1) -> DataFrame:
+    """Add ``name`` = start, start + 1, ... within each group in ``order`` (a total order).
+
+    One global numbering over (group, order) spread over range partitions, made relative
+    to each group's first number; a group holding a third of all rows is never sorted in
+    one task.
+    """
+    group_cols = [g if isinstance(g, str) else g for g in group]
+    indexed = row_index(df, [*group_cols, *order], start=0, name="_g")
+    first = indexed.groupBy(*group_cols).agg(F.min("_g").alias("_first"))
+    return indexed.join(first, group_cols).select(
+        *df.columns, (F.col("_g") - F.col("_first") + F.lit(start)).alias(name))
+
+
+def running_sums(df: DataFrame, group: list[str], order, values: list[str], suffix: str = "_cum",
+                 partitions: int | None = None) -> DataFrame:
+    """Add ``<value><suffix>`` = sum of ``value`` over rows of the same group up to and including this one.
+
+    Rows are range-partitioned on (group, order) and checkpointed; each partition sums its
+    rows locally in one sorted pass, the per-partition totals (one row per partition) give
+    global offsets, and each group's running sum is the global one minus the total before
+    the group's first row. No group is ever gathered into a single task.
+    """
+    import pandas as pd
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*[F.col(g) for g in group], *_cols(order)]
+    ranged = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
+    out_schema = T.StructType(list(ranged.schema.fields))
+    for v in values:
+        out_schema = out_schema.add(f"_loc_{v}", "double")
+    out_schema = out_schema.add("_pid", "long").add("_seqno", "long")
+
+    def local_sums(batches):
+        from pyspark import TaskContext
+
+        pid = TaskContext.get().partitionId()
+        offset = {v: 0.0 for v in values}
+        seqno = 0
+        for pdf in batches:
+            for v in values:
+                col = pdf[v].astype("float64").fillna(0.0)
+                pdf[f"_loc_{v}"] = col.cumsum() + offset[v]
+                if len(pdf):
+                    offset[v] = float(pdf[f"_loc_{v}"].iloc[-1])
+            pdf["_pid"] = pid
+            pdf["_seqno"] = pd.RangeIndex(seqno, seqno + len(pdf))
+            seqno += len(pdf)
+            yield pdf
+
+    local = ranged.mapInPandas(local_sums, out_schema).checkpoint(eager=True)
+    totals = local.groupBy("_pid").agg(*[F.sum(v).alias(v) for v in values]).collect()
+    rows, acc = [], {v: 0.0 for v in values}
+    for r in sorted(totals, key=lambda r: r["_pid"]):
+        rows.append((r["_pid"], *[acc[v] for v in values]))
+        for v in values:
+            acc[v] += float(r[v] or 0.0)
+    off_schema = "_pid long, " + ", ".join(f"_off_{v} double" for v in values)
+    offsets = spark.createDataFrame(rows or [(0, *[0.0] * len(values))], off_schema)
+    glob = local.join(F.broadcast(offsets), "_pid").select(
+        *df.columns, "_pid", "_seqno",
+        *[(F.col(f"_loc_{v}") + F.col(f"_off_{v}")).alias(f"_glob_{v}") for v in values])
+    if not group:
+        return glob.select(*df.columns, *[F.col(f"_glob_{v}").alias(f"{v}{suffix}") for v in values])
+    first_key = F.struct("_pid", "_seqno")
+    base = glob.groupBy(*group).agg(*[
+        F.min_by(F.col(f"_glob_{v}") - F.coalesce(F.col(v).cast("double"), F.lit(0.0)), first_key).alias(f"_base_{v}")
+        for v in values])
+    return glob.join(base, group).select(
+        *df.columns, *[(F.col(f"_glob_{v}") - F.col(f"_base_{v}")).alias(f"{v}{suffix}") for v in values])
