@@ -202,3 +202,41 @@ def training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_ratings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings log and new users' valid ratings as one tagged training table."""
     return training_ratings(spark, data_dir)
+
+
+# ---------------------------------------------------------------- audience segments
+
+SEGMENTS = 16
+SEGMENT_ROUNDS = 50
+SEGMENT_SEED = 0
+# Age differences weigh three times as much as rating differences.
+SEGMENT_WEIGHTS = {"age": 3.0, "rating": 1.0}
+
+
+def segments(points: DataFrame, k: int = SEGMENTS, rounds: int = SEGMENT_ROUNDS, seed: int = SEGMENT_SEED) -> DataFrame:
+    """genre, cluster, age, rating, n_users, ages from points user_id, genre, age, rating.
+
+    Seeds are each genre's first k distinct points in seeded-hash order of user_id; the
+    loop stops early once no centre moves, since further rounds would change nothing.
+    """
+    from quarry.operators.clustering import kmeans, nearest, seed_first_distinct
+
+    order = [seeded_hash(seed, F.col("user_id")), F.col("user_id")]
+    seeds = seed_first_distinct(points, ["genre"], ["age", "rating"], order, k)
+    centres = kmeans(points, seeds, ["genre"], ["age", "rating"], weights=SEGMENT_WEIGHTS, floor_dims={"age"},
+                     max_rounds=rounds)
+    assigned = nearest(points, centres, ["genre"], ["age", "rating"], weights=SEGMENT_WEIGHTS)
+    by_age = assigned.groupBy("genre", "cluster", "age").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = by_age.groupBy("genre", "cluster").agg(
+        F.sum("_n").alias("n_users"),
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col("age"), F.col("_n"))))).alias("ages"))
+    return centres.join(sizes, ["genre", "cluster"]).select(
+        F.col("genre").cast("int").alias("genre"), F.col("cluster").cast("int").alias("cluster"),
+        F.col("age").cast("int").alias("age"), F.col("rating").alias("rating"),
+        F.col("n_users").cast("bigint").alias("n_users"), "ages")
+
+
+def audience_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers clustered per genre by age and mean rating of that genre; centre, size and age histogram."""
+    points = genre_affinity(spark, data_dir).select("user_id", "genre", "age", F.col("mean_rating").alias("rating"))
+    return segments(points)
