@@ -2,9 +2,11 @@
 
 A round is one join of the points with their group's centres (packed as one array per
 group, so the join is per group, never per point pair), a nearest-centre pick inside
-the row, and one grouped aggregate of coordinate sums. Only a count of moved centres
-reaches the driver; centres stay in a DataFrame that is checkpointed every round, so
-lineage stays short and the loop works for millions of groups.
+the row, and one grouped aggregate of coordinate means. Points are checkpointed once.
+While the total number of centres is below a fixed bound, centres live on the driver,
+are broadcast each round and groups that stopped moving leave the loop; beyond that
+bound they stay in a DataFrame checkpointed every round, so lineage stays short and the
+loop works for millions of groups.
 
 Dimensions listed in ``floor_dims`` move to the floor of their mean; the others move
 to the mean rounded to 9 decimals, which makes results independent of summation order.
@@ -60,6 +62,9 @@ def _move(assigned: DataFrame, centres: DataFrame, group: list[str], dims: list[
     return new
 
 
+MAX_DRIVER_CENTRES = 200_000
+
+
 def kmeans(points: DataFrame, centres: DataFrame, group: list[str], dims: list[str],
            weights: dict[str, float] | None = None, floor_dims=(), max_rounds: int = 100,
            stop_when_stable: bool = True, point_dims: list[str] | None = None) -> DataFrame:
@@ -67,18 +72,25 @@ def kmeans(points: DataFrame, centres: DataFrame, group: list[str], dims: list[s
 
     ``points`` carries the group columns and the point coordinates ``point_dims``
     (default: the same names as ``dims``); ``centres`` carries group..., cluster, dims...
-    With ``stop_when_stable`` the loop ends after the first round in which no centre of
-    any group moved (later rounds could not change anything).
+    With ``stop_when_stable`` a group stops after the first round in which none of its
+    centres moved (later rounds could not change it).
+
+    When the number of centres is at most ``MAX_DRIVER_CENTRES`` they are kept on the
+    driver and broadcast each round, and finished groups leave the loop; otherwise the
+    centres stay in a DataFrame that is checkpointed every round.
     """
     spark = points.sparkSession
     checkpoint_root(spark)
     point_dims = point_dims or dims
-    floor_dims = set(floor_dims)
     pts = points.select(*group, *point_dims).checkpoint(eager=True)
+    n_centres = centres.count()
+    if n_centres <= MAX_DRIVER_CENTRES:
+        return _kmeans_small(pts, centres, group, dims, weights, set(floor_dims), max_rounds, stop_when_stable,
+                             point_dims)
     current = centres.select(*group, "cluster", *[F.col(d).cast("double").alias(d) for d in dims]).checkpoint(eager=True)
     for _ in range(max_rounds):
         assigned = nearest(pts, current, group, dims, weights, point_dims)
-        new = _move(assigned, current, group, dims, floor_dims, point_dims).checkpoint(eager=True)
+        new = _move(assigned, current, group, dims, set(floor_dims), point_dims).checkpoint(eager=True)
         current = new.select(*group, "cluster", *dims)
         if stop_when_stable:
             changed = new.where(" OR ".join(f"NOT (`{d}` <=> `_old_{d}`)" for d in dims)).limit(1).count()
@@ -87,6 +99,35 @@ def kmeans(points: DataFrame, centres: DataFrame, group: list[str], dims: list[s
     return current
 
 
+def _kmeans_small(pts, centres, group, dims, weights, floor_dims, max_rounds, stop_when_stable, point_dims):
+    spark = pts.sparkSession
+    schema = centres.select(*group, F.col("cluster").cast("int").alias("cluster"),
+                            *[F.col(d).cast("double").alias(d) for d in dims]).schema
+    state = {}
+    for r in centres.collect():
+        state.setdefault(tuple(r[g] for g in group), {})[r["cluster"]] = tuple(float(r[d]) for d in dims)
+    active = set(state)
+    for _ in range(max_rounds):
+        if not active:
+            break
+        rows = [(*key, c, *xy) for key in active for c, xy in state[key].items()]
+        current = F.broadcast(spark.createDataFrame(rows, schema))
+        assigned = nearest(pts, current, group, dims, weights, point_dims)
+        means = assigned.groupBy(*group, "cluster").agg(*[
+            (F.floor(F.avg(F.col(p).cast("double"))).cast("double") if d in floor_dims
+             else F.round(F.avg(F.col(p).cast("double")), REAL_DIGITS)).alias(d)
+            for d, p in zip(dims, point_dims)]).collect()
+        moved = set()
+        for r in means:
+            key = tuple(r[g] for g in group)
+            new = tuple(float(r[d]) for d in dims)
+            if state[key][r["cluster"]] != new:
+                state[key][r["cluster"]] = new
+                moved.add(key)
+        active = (moved & active) if stop_when_stable else active
+    return spark.createDataFrame([(*key, c, *xy) for key, cs in state.items() for c, xy in cs.items()], schema)
+
+
 def seed_first_distinct(points: DataFrame, group: list[str], dims: list[str], order: list, k: int) -> DataFrame:
     """group..., cluster, dims...: per group the first k distinct points in ``order`` (cluster 0..k-1).
 
