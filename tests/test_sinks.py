@@ -97,3 +97,26 @@ def test_survey_csv_reader(spark):
     rows = sinks.read_survey_csv(spark, path).collect()
     assert rows[0].age == 39 and rows[0].workclass == "State-gov" and rows[1].native_country == "?"
     assert rows[1].salary == ">50K."
+
+
+def test_text_readers(spark):
+    root = _tmp()
+    # Made-up rating lines for the test: full form with a timestamp, and the two-field personal form.
+    with open(f"{root}/u.data", "w") as fh:
+        fh.write("196\t242\t3\t881250949\n186 302  3 891717742\n\n")
+    with open(f"{root}/personal.txt", "w") as fh:
+        fh.write("50 5\n172 0\n")
+    full = sinks.read_ratings_text(spark, f"{root}/u.data").orderBy("user_id").collect()
+    assert [(r.user_id, r.item_id, r.rating) for r in full] == [(186, 302, 3), (196, 242, 3)]
+    assert full[1].ts is not None
+    mine = sinks.read_ratings_text(spark, f"{root}/personal.txt", user_id=0).collect()
+    assert [(r.user_id, r.item_id, r.rating) for r in mine] == [(0, 50, 5), (0, 172, 0)]
+    with open(f"{root}/u.genre", "w") as fh:
+        fh.write('unknown|0\nAction|1\nFilm "Noir"|10\n')
+    from quarry.sources.tables import SCHEMAS
+    genres = sinks.read_dimension(spark, f"{root}/u.genre", SCHEMAS["genres"]).collect()
+    assert [(r.name, r.genre) for r in genres] == [("unknown", 0), ("Action", 1), ('Film "Noir"', 10)]
+    with open(f"{root}/train.csv", "w") as fh:
+        fh.write("ACTION,RESOURCE,MGR_ID\n1,39353,85475\n0,17183,1540\n")
+    got = sinks.read_header_csv(spark, f"{root}/train.csv", ["ACTION", "MGR_ID"]).collect()
+    assert [tuple(r) for r in got] == [(1, 85475), (0, 1540)]
