@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.session import checkpoint_root
 
@@ -35,10 +36,16 @@ def _squared_distance(point: list, centre, dims: list[str], weights: dict[str, f
 def nearest(points: DataFrame, centres: DataFrame, group: list[str], dims: list[str],
             weights: dict[str, float] | None = None, point_dims: list[str] | None = None) -> DataFrame:
     """Add cluster and d2 (weighted squared distance) of the nearest centre of the point's group."""
-    weights = weights or {}
-    point_dims = point_dims or dims
     packed = centres.groupBy(*group).agg(
         F.collect_list(F.struct(F.col("cluster"), *[F.col(d).cast("double").alias(d) for d in dims])).alias("_centres"))
+    return nearest_packed(points, packed, group, dims, weights, point_dims)
+
+
+def nearest_packed(points: DataFrame, packed: DataFrame, group: list[str], dims: list[str],
+                   weights: dict[str, float] | None = None, point_dims: list[str] | None = None) -> DataFrame:
+    """``nearest`` with centres already packed: group..., _centres array<struct<cluster, dims...>>."""
+    weights = weights or {}
+    point_dims = point_dims or dims
     joined = points.join(packed, group)
     pts = [F.col(p).cast("double") for p in point_dims]
     scored = F.transform("_centres", lambda c: F.struct(
@@ -103,6 +110,9 @@ def _kmeans_small(pts, centres, group, dims, weights, floor_dims, max_rounds, st
     spark = pts.sparkSession
     schema = centres.select(*group, F.col("cluster").cast("int").alias("cluster"),
                             *[F.col(d).cast("double").alias(d) for d in dims]).schema
+    centre_type = T.StructType([T.StructField("cluster", T.IntegerType()),
+                                *[T.StructField(d, T.DoubleType()) for d in dims]])
+    packed_schema = T.StructType([*[schema[g] for g in group], T.StructField("_centres", T.ArrayType(centre_type))])
     state = {}
     for r in centres.collect():
         state.setdefault(tuple(r[g] for g in group), {})[r["cluster"]] = tuple(float(r[d]) for d in dims)
@@ -110,9 +120,9 @@ def _kmeans_small(pts, centres, group, dims, weights, floor_dims, max_rounds, st
     for _ in range(max_rounds):
         if not active:
             break
-        rows = [(*key, c, *xy) for key in active for c, xy in state[key].items()]
-        current = F.broadcast(spark.createDataFrame(rows, schema))
-        assigned = nearest(pts, current, group, dims, weights, point_dims)
+        rows = [(*key, [(c, *xy) for c, xy in sorted(state[key].items())]) for key in active]
+        packed = F.broadcast(spark.createDataFrame(rows, packed_schema))
+        assigned = nearest_packed(pts, packed, group, dims, weights, point_dims)
         means = assigned.groupBy(*group, "cluster").agg(*[
             (F.floor(F.avg(F.col(p).cast("double"))).cast("double") if d in floor_dims
              else F.round(F.avg(F.col(p).cast("double")), REAL_DIGITS)).alias(d)
