@@ -31,6 +31,7 @@ from quarry.llm.wordhash import mix, shingle_sets
 
 COUNT_BITS = 18
 MAX_MATCHES = 4
+PARITY_BITS = 2048
 #: Cost of verifying a candidate, in units of reading one posting.
 VERIFY_COST = 8
 
@@ -70,7 +71,7 @@ def choose_prefix(others: np.ndarray, percent: int) -> tuple[int, int]:
 
 
 def _prefixes(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """(id, n, f1, f2, matches, prefix): set size, order-free fingerprint of the set, and its chosen prefix."""
+    """Per text its set's size, order-free fingerprint (f1, f2), chosen prefix, matches to require, and parities."""
     counts = _bucket_counts(texts, words)
     noise = counts.mean() + 3 * np.sqrt(counts.mean())
     shared = texts.sparkSession.sparkContext.broadcast((counts, np.maximum(counts - noise - 1, 0)))
@@ -78,7 +79,7 @@ def _prefixes(texts: DataFrame, words: int, percent: int) -> DataFrame:
     def build(batches):
         order, others = shared.value
         for batch in batches:
-            sizes, first, second, matches, prefixes = [], [], [], [], []
+            sizes, first, second, matches, prefixes, odd = [], [], [], [], [], []
             for grams in shingle_sets(batch.column(1), words):
                 bucket = grams >> np.uint64(64 - COUNT_BITS)
                 rank = np.argsort(order[bucket], kind="stable")
@@ -88,14 +89,48 @@ def _prefixes(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 second.append(int(mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64)))
                 matches.append(need)
                 prefixes.append(grams[rank[:length]].view(np.int64))
+                held = np.bincount((grams & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+                odd.append(np.packbits(held.astype(np.uint8)).view(np.int64))
             ends = np.cumsum([0] + [len(p) for p in prefixes]).astype(np.int32)
             flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
-                 pa.array(matches, pa.int32()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                ["id", "n", "f1", "f2", "matches", "prefix"])
+                 pa.array(matches, pa.int32()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), pa.array(odd, pa.list_(pa.int64()))],
+                ["id", "n", "f1", "f2", "matches", "prefix", "odd"])
 
-    return texts.mapInArrow(build, "id long, n long, f1 long, f2 long, matches int, prefix array<long>")
+    return texts.mapInArrow(build, "id long, n long, f1 long, f2 long, matches int, prefix array<long>, odd array<long>")
+
+
+def _plausible(pairs: DataFrame, table: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those that sizes and parities rule out.
+
+    ``odd`` tells which of 2048 hash buckets hold an odd number of a set's n-grams. Every bucket
+    in which two sets differ holds an n-gram that only one of them has.
+    """
+    facts = table.select("id", "n", "odd").dropDuplicates(["id"])
+    differ = F.aggregate(F.zip_with("x.odd", "y.odd", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda s, v: s + v)
+    return (pairs.join(facts.alias("x"), F.col("a") == F.col("x.id")).join(facts.alias("y"), F.col("b") == F.col("y.id"))
+            .where(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+            .where((100 + percent) * differ <= (100 - percent) * (F.col("x.n") + F.col("y.n"))).select("a", "b"))
+
+
+def _candidates(split: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different parts that share enough of their prefixes to be similar.
+
+    Every such pair has a member outside the gram's main part, so only those look for partners.
+    Shared n-grams up to the last one seen are all counted; what follows it bounds the rest.
+    """
+    x, y = split.where("part <> main").alias("x"), split.alias("y")
+    first = F.col("x.id") < F.col("y.id")
+    side = lambda c, low: F.when(first == low, F.col(f"x.{c}")).otherwise(F.col(f"y.{c}"))
+    pairs = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.part") != F.col("y.part"))
+                   & ((F.col("y.part") == F.col("y.main")) | first)
+                   & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
+    return (pairs.groupBy(side("id", True).alias("a"), side("id", False).alias("b"))
+            .agg(F.count("*").alias("shared"), F.first(F.least("x.matches", "y.matches")).alias("need"),
+                 F.first(F.col("x.n") + F.col("y.n")).alias("n"),
+                 F.least(F.min(side("n", True) - side("at", True)), F.min(side("n", False) - side("at", False))).alias("rest"))
+            .where(f"shared >= need and {100 + percent} * (shared + rest - 1) >= {percent} * n").select("a", "b"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -135,39 +170,31 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                     .select("id", F.col("n").alias("n_shingles"),
                             F.when(F.col("id").isNotNull(), F.col("representative")).alias("representative"), "size"), "members")
     copies = members.where("size > 1 and id <> representative").select("id")
-    postings = (rows_without_ids(table.where("n > 0 and id is not null").select("id", "n", "matches", "prefix"), "id", copies)
-                .select(F.explode("prefix").alias("gram"), "id", "n", "matches"))
-    leaders = (postings.groupBy("gram").agg(F.min(F.struct("id", "n", "matches")).alias("leader"), F.max("id").alias("last"))
-               .where("leader.id < last").drop("last"))
-    postings = saved(postings.join(leaders, "gram"), "postings")
-
-    near = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
+    postings = (rows_without_ids(table.where("n > 0 and id is not null"), "id", copies)
+                .select("id", "n", "matches", F.posexplode("prefix").alias("at", "gram"))
+                .select("gram", "id", F.expr("(n << 32) | (at << 3) | matches").alias("info")))
+    leaders = postings.groupBy("gram").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").drop("last")
+    postings = saved(postings.join(leaders, "gram").select("gram", "id", "leader", F.expr("info >> 32").alias("n"),
+                                                           F.expr("(info >> 3) & 536870911").alias("at"), F.expr("info & 7").alias("matches")), "postings")
     links = None
     if not all_links:
-        stars = saved(postings.where(near(F.col("n"), F.col("leader.n")) & (F.col("id") != F.col("leader.id")))
-                      .groupBy(F.col("leader.id").alias("a"), F.col("id").alias("b"))
-                      .agg(F.count("*").alias("shared"), F.first(F.least("matches", "leader.matches")).alias("need"))
-                      .where("shared >= need").select("a", "b"), "stars")
-        links = saved(_verified(stars, texts, words, percent), "links")
+        stars = saved(postings.where("id <> leader").groupBy(F.col("leader").alias("a"), F.col("id").alias("b"))
+                      .agg(F.count("*").alias("shared"), F.first("matches").alias("matches"), (F.first("n") - F.max("at")).alias("rest"), F.first("n").alias("n"))
+                      .where(f"shared >= matches and 100 * (shared + rest - 1) >= {percent} * n").select("a", "b"), "stars")
+        links = saved(_verified(saved(_plausible(stars, table, percent), "plausible"), texts, words, percent), "links")
         groups = connected_components(links)
-        postings = (postings.join(groups, postings["id"] == groups["node"], "left")
-                    .select("gram", "id", "n", "matches", F.coalesce("component", "id").alias("part")))
+        postings = postings.join(groups, postings["id"] == groups["node"], "left").withColumn("part", F.coalesce("component", "id"))
     else:
-        postings = postings.select("gram", "id", "n", "matches", F.col("id").alias("part"))
+        postings = postings.withColumn("part", F.col("id"))
 
     main = (postings.groupBy("gram", "part").agg(F.count("*").alias("size")).groupBy("gram")
             .agg(F.max_by("part", "size").alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts"))
-    split = saved(postings.join(main, "gram"), "split")
-    x, y = split.where("part <> main").alias("x"), split.alias("y")
-    across = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.part") != F.col("y.part"))
-                     & ((F.col("y.part") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))) & near(F.col("x.n"), F.col("y.n")))
-              .groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-              .agg(F.count("*").alias("shared"), F.first(F.least("x.matches", "y.matches")).alias("need"))
-              .where("shared >= need").select("a", "b"))
+    split = saved(postings.select("gram", "id", "n", "at", "matches", "part").join(main, "gram"), "split")
+    across = _candidates(split, percent)
     if links is None:
-        return SimilarTexts(members.drop("size"), _verified(saved(across, "candidates"), texts, words, percent))
-    across = saved(across.join(stars, ["a", "b"], "left_anti"), "candidates")
-    return SimilarTexts(members.drop("size"), links.unionByName(_verified(across, texts, words, percent)))
+        return SimilarTexts(members.drop("size"), _verified(saved(_plausible(across, table, percent), "plausible"), texts, words, percent))
+    return SimilarTexts(members.drop("size"), links.unionByName(
+        _verified(saved(_plausible(across.join(stars, ["a", "b"], "left_anti"), table, percent), "plausible"), texts, words, percent)))
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
