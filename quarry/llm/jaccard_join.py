@@ -61,12 +61,15 @@ def _bucket_counts(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def choose_prefix(others: np.ndarray, percent: int) -> tuple[int, int]:
-    """(prefix length, matches to require) for a set whose n-grams, in order, occur in ``others`` more texts each."""
+    """(prefix length, matches to require) for a set whose n-grams, in order, occur in ``others`` more texts each.
+
+    Costs are taken over the part of the prefix that meets sets of the same size.
+    """
     n = len(others)
-    overlap = -(-percent * n // 100)
-    reach = np.concatenate(([0], np.cumsum(others[:n - overlap + MAX_MATCHES])))
+    overlap, alike = -(-percent * n // 100), -(-2 * percent * n // (100 + percent))
+    reach = np.concatenate(([0], np.cumsum(others[:n - alike + MAX_MATCHES])))
     best = min(range(1, min(MAX_MATCHES, overlap) + 1),
-               key=lambda l: n - overlap + l + reach[n - overlap + l] * (1 + VERIFY_COST / l))
+               key=lambda l: l + reach[min(n - alike + l, n)] * (1 + VERIFY_COST / l))
     return n - overlap + best, best
 
 
@@ -114,19 +117,32 @@ def _plausible(pairs: DataFrame, table: DataFrame, percent: int) -> DataFrame:
             .where((100 + percent) * differ <= (100 - percent) * (F.col("x.n") + F.col("y.n"))).select("a", "b"))
 
 
-def _candidates(split: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different parts that share enough of their prefixes to be similar.
+def _meetings(split: DataFrame, percent: int) -> DataFrame:
+    """Pairs x, y of different parts that share an n-gram early enough in both sets.
 
     Every such pair has a member outside the gram's main part, so only those look for partners.
-    Shared n-grams up to the last one seen are all counted; what follows it bounds the rest.
+    With the overlap that both sizes together ask for, the first ``matches`` common n-grams of
+    two similar sets lie before a limit tighter than either prefix. Copies with many changes
+    start with the n-grams that only they have, and so never meet.
     """
     x, y = split.where("part <> main").alias("x"), split.alias("y")
     first = F.col("x.id") < F.col("y.id")
-    side = lambda c, low: F.when(first == low, F.col(f"x.{c}")).otherwise(F.col(f"y.{c}"))
-    pairs = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.part") != F.col("y.part"))
-                   & ((F.col("y.part") == F.col("y.main")) | first)
-                   & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
-    return (pairs.groupBy(side("id", True).alias("a"), side("id", False).alias("b"))
+    early = lambda s: ((100 + percent) * (F.col(f"{s}.n") + F.least("x.matches", "y.matches") - 1 - F.col(f"{s}.at"))
+                       >= percent * (F.col("x.n") + F.col("y.n")))
+    reach = F.least("x.at", "y.at") + F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
+    return x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.part") != F.col("y.part"))
+                  & ((F.col("y.part") == F.col("y.main")) | first)
+                  & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & early("x") & early("y")
+                  & ((100 + percent) * reach >= percent * (F.col("x.n") + F.col("y.n"))))
+
+
+def _candidates(split: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different parts that share enough of their prefixes to be similar.
+
+    Shared n-grams up to the last one seen are all counted; what follows it bounds the rest.
+    """
+    side = lambda c, low: F.when((F.col("x.id") < F.col("y.id")) == low, F.col(f"x.{c}")).otherwise(F.col(f"y.{c}"))
+    return (_meetings(split, percent).groupBy(side("id", True).alias("a"), side("id", False).alias("b"))
             .agg(F.count("*").alias("shared"), F.first(F.least("x.matches", "y.matches")).alias("need"),
                  F.first(F.col("x.n") + F.col("y.n")).alias("n"),
                  F.least(F.min(side("n", True) - side("at", True)), F.min(side("n", False) - side("at", False))).alias("rest"))
