@@ -21,6 +21,8 @@ _LOWER = np.arange(256, dtype=np.uint64) + np.uint64(1)
 _LOWER[65:91] += np.uint64(32)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Everything in ASCII but letters and digits, for words without attached signs.
+SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -56,13 +58,17 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a block, and each row's offsets into them."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE,
+                beginnings: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a block, and each row's offsets into them; ``gaps`` marks the bytes between words.
+
+    With ``beginnings`` the hashes are a table whose further rows are those of each word's first bytes.
+    """
     n = len(data)
     if n == 0:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros((1 + len(beginnings), 0)[not beginnings:], np.uint64), np.zeros(len(offsets), np.int64)
     gap = np.empty(n + 1, dtype=bool)
-    np.take(_SPACE, data, out=gap[:n])
+    np.take(gaps, data, out=gap[:n])
     gap[n] = True
     edge = np.zeros(n + 1, dtype=bool)
     edge[offsets] = True
@@ -72,7 +78,10 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     sums = np.empty(n + 1, dtype=np.uint64)
     sums[0] = 0
     np.cumsum(_LOWER[data] * _power_table(_BASE, n), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, n)[starts])
+    scale = _power_table(_INVERSE, n)[starts]
+    hashes = mix((sums[ends] - sums[starts]) * scale)
+    if beginnings:
+        hashes = np.stack([hashes, *[mix((sums[np.minimum(starts + k, ends)] - sums[starts]) * scale + np.uint64(k)) for k in beginnings]])
     return hashes, np.searchsorted(starts, offsets)
 
 
