@@ -24,7 +24,7 @@ from quarry.llm.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROWS_AT_ONCE = 1000
-MAX_CACHED = 400_000
+MAX_CACHED = 500_000
 
 
 def byte_characters() -> list[str]:
@@ -75,16 +75,38 @@ class Encoder:
         self.spaced: dict[str, bytes] = {}
         self.irregular = re.compile(r"\s\s|[^\S \n]").search
         self.cut = re.compile(r"(?<=\S)(?= \S)").split
-
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        self.word = re.compile(r"(\w+)([^\w\s]*)").fullmatch
+        self.letters = {b: c for b, c in enumerate(byte_characters())}
+        self.signs = {"": b""}
+
+    def _match_ids(self, text: str) -> bytes:
+        """Ids of one match of the split pattern."""
+        found = self.tokenizer.model.tokenize(text.encode().decode("latin-1").translate(self.letters))
+        return b"".join([t.id.to_bytes(4, "little") for t in found])
+
+    def _ids(self, pieces: list[str], before: str) -> list[bytes]:
+        """Ids of each piece after ``before``; a word, and signs after it, are known to be one match each."""
+        found, others = [], []
+        for n, piece in enumerate(pieces):
+            parts = self.word(piece)
+            if parts and parts[1].isalpha():
+                if parts[2] not in self.signs:
+                    self.signs[parts[2]] = self._match_ids(parts[2])
+                found.append(self._match_ids(before + parts[1]) + self.signs[parts[2]])
+            else:
+                found.append(b"")
+                others.append(n)
+        encoded = self.tokenizer.encode_batch_fast([before + pieces[n] for n in others], add_special_tokens=False)
+        for n, e in zip(others, encoded):
+            found[n] = np.array(e.ids, dtype="<u4").tobytes()
+        return found
 
     def _learn(self, known: dict[str, bytes], pieces: set[str], before: str) -> None:
         if len(known) > MAX_CACHED:
             known.clear()
+            self.signs = {"": b""}
         new = list(pieces.difference(known))
-        known.update(zip(new, self._ids([before + p for p in new])))
+        known.update(zip(new, self._ids(new, before)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # A text is a list of lines, a line its first piece and the pieces that follow a space.

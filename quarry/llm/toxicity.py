@@ -58,7 +58,7 @@ def severity_grades(toxic: np.ndarray, features: list[np.ndarray]) -> np.ndarray
     total = np.bincount(flat, minlength=1 << FEATURE_BITS)
     bad = np.bincount(flat, weights=by, minlength=1 << FEATURE_BITS)
     marks = (total >= MARK_ROWS) & (bad >= MARK_SHARE * total)
-    held = np.array([marks[f].sum() for f in features], dtype=np.int64)
+    held = np.array([marks[f].sum() for f in features], dtype=np.int64) / (1 + len(BEGINNINGS))
     return np.where(toxic > 0, 1 + (held > 1) + (held > 3), 0)
 
 
