@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import read_table, rows_with_ids, rows_without_ids
+from quarry.llm.tables import read_table, rows_with_ids, rows_without_ids, saved
 from quarry.llm.wordhash import SIGNS, text_blocks, word_hashes
 
 FEATURE_BITS = 20
@@ -106,17 +106,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     labels = labels.select(labels[id_col].cast("long").alias("__key"), labels[label_col].cast("int").alias("__toxic")) \
         .where("__key is not null and __toxic is not null").orderBy(F.xxhash64("__key"), "__key", "__toxic").limit(max_rows)
     texts = rows_with_ids(docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].cast("string").alias("text")), "id", labels)
-
-    def run(batches):
-        for batch in batches:
-            found = pa.array(list(_features(batch.column(1))), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["id", "features"])
-
-    found = (texts.mapInArrow(run, "id long, features array<long>").join(F.broadcast(labels), F.col("id") == F.col("__key"))
-             .select("__toxic", "features").toArrow())
-    features = [np.asarray(f.values) for f in found.column("features")]
-    toxic = (found.column("__toxic").to_numpy() > 0).astype(float)
-    return fit_ordinal(severity_grades(toxic, features) if features else np.zeros(0, np.int64), features)
+    sample = saved(texts.join(F.broadcast(labels), F.col("id") == F.col("__key"))
+                   .select("text", (F.col("__toxic") > 0).cast("int").alias("toxic")), "labelled")
+
+    def features(chosen=None):
+        def run(batches):
+            for batch in batches:
+                found = pa.array([f.astype(np.int32) for f in _features(batch.column(0), chosen)], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([found, batch.column(1)], ["features", "toxic"])
+
+        return sample.mapInArrow(run, "features array<int>, toxic int")
+
+    share = sample.agg(F.avg("toxic")).first()[0] or 0.0
+    useful = (features().select(F.explode("features").alias("feature"), "toxic").groupBy("feature")
+              .agg(F.count("*").alias("n"), F.sum("toxic").alias("high"))
+              .where((F.col("n") >= LEAST_ROWS) & (F.col("high") >= 2 * share * F.col("n"))).select("feature").toPandas())
+    chosen = np.zeros(1 << FEATURE_BITS, dtype=bool)
+    chosen[useful["feature"].to_numpy(dtype=np.int64)] = True
+    found = features(chosen).toArrow()
+    toxic = found.column("toxic").to_numpy().astype(float)
+    held = [np.asarray(f.values) for f in found.column("features")]
+    return fit_ordinal(severity_grades(toxic, held) if held else np.zeros(0, np.int64), held)
 
 
 def score_toxicity(docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
