@@ -22,11 +22,10 @@ def latest_versions(ratings: DataFrame) -> DataFrame:
     """One row per (user_id, item_id): the row with the greatest seq, and n_versions.
 
     Replays are identical rows sharing a seq, so counting distinct seq values counts
-    re-ratings only. Spark plans the single distinct aggregate with one shuffle on the pair.
+    re-ratings only. Replays collapse before the one shuffle on the pair.
     """
-    latest = F.max_by(F.struct("rating", "ts", "seq"), F.col("seq"))
-    return ratings.groupBy(*PAIR).agg(latest.alias("_v"), F.count_distinct("seq").cast("int").alias("n_versions")) \
-        .select(*PAIR, "_v.rating", "_v.ts", "_v.seq", "n_versions")
+    return ratings.groupBy(*PAIR).agg(F.max_by("rating", "seq").alias("rating"), F.max_by("ts", "seq").alias("ts"), F.max("seq").alias("seq"),
+                                      F.size(F.collect_set("seq")).alias("n_versions"))
 
 
 def flag_known_items(current: DataFrame, movies: DataFrame) -> DataFrame:
@@ -52,8 +51,8 @@ def validate_answers(answers: DataFrame) -> DataFrame:
     After trimming ASCII spaces and tabs, a valid answer is an optional sign and ASCII
     digits whose value is 0 to 5; 0 means the film was not seen.
     """
-    text = F.regexp_replace(F.col("rating_text"), r"^[ \t]+|[ \t]+$", "")
-    pattern = r"^([+-]?)([0-9]+)$"
+    text = F.regexp_replace(F.col("rating_text"), r"^[ \t]+|[ \t]+\z", "")
+    pattern = r"^([+-]?)([0-9]+)\z"
     well_formed = F.coalesce(text.rlike(pattern), F.lit(False))
     digits = F.regexp_replace(F.regexp_extract(text, pattern, 2), "^0+", "")
     magnitude = F.when(digits == "", F.lit(0)).when(F.length(digits) <= 2, digits.cast("int")).otherwise(F.lit(99))

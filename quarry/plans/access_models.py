@@ -148,10 +148,10 @@ def access_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_scores(predictions: DataFrame, path: str, id_name: str, score_name: str, digits: int | None = None) -> None:
-    """One CSV with a header: id and score, at full precision or ``digits`` decimals."""
+    """CSV part files in id order, each with a header: id and score, at full precision or ``digits`` decimals."""
     score = F.format_string(f"%.{digits}f", "score") if digits is not None else F.col("score").cast("string")
     predictions.select(F.col("request_id").alias(id_name), score.alias(score_name)).orderBy(id_name) \
-        .coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+        .write.mode("overwrite").option("header", True).csv(path)
 
 
 def ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

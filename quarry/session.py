@@ -60,6 +60,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return _LOCAL_SCRATCH[key]
 
 
+def saved_path(spark: SparkSession, name: str) -> str:
+    """The path under the checkpoint folder of an output that replaces its predecessor."""
+    return f"{checkpoint_root(spark)}/{name}"
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint folder for one intermediate table."""
     root = checkpoint_root(spark)
