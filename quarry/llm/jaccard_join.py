@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
 from quarry.llm.tables import read_table, rows_with_ids, rows_without_ids, saved
-from quarry.llm.wordhash import mix, shingle_sets
+from quarry.llm.wordhash import mix, shingle_sets, small_batches
 
 COUNT_BITS = 18
 MAX_MATCHES = 4
@@ -48,7 +48,7 @@ def _bucket_counts(texts: DataFrame, words: int) -> np.ndarray:
     """Occurrences of all n-grams of all texts, summed in 2^18 hash buckets."""
     def count(batches):
         total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             for grams in shingle_sets(batch.column(1), words):
                 np.add.at(total, grams >> np.uint64(64 - COUNT_BITS), 1)
         used = np.flatnonzero(total)
@@ -81,7 +81,7 @@ def _prefixes(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
     def build(batches):
         order, others = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, first, second, matches, prefixes, odd = [], [], [], [], [], []
             for grams in shingle_sets(batch.column(1), words):
                 bucket = grams >> np.uint64(64 - COUNT_BITS)
@@ -152,7 +152,7 @@ def _candidates(split: DataFrame, percent: int) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The candidate ``pairs`` (a, b) whose whole sets reach the threshold."""
     def sets(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [g.view(np.int64) for g in shingle_sets(batch.column(1), words)]
             ends = np.cumsum([0] + [len(g) for g in found]).astype(np.int32)
             flat = np.concatenate(found) if found else np.zeros(0, np.int64)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import read_table, rows_with_ids, rows_without_ids, saved
-from quarry.llm.wordhash import SIGNS, text_blocks, word_hashes
+from quarry.llm.wordhash import SIGNS, small_batches, text_blocks, word_hashes
 
 FEATURE_BITS = 20
 #: Words of one stem share the hashes of their first bytes.
@@ -111,7 +111,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     def features(chosen=None):
         def run(batches):
-            for batch in batches:
+            for batch in small_batches(batches):
                 found = pa.array([f.astype(np.int32) for f in _features(batch.column(0), chosen)], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([found, batch.column(1)], ["features", "toxic"])
 
@@ -140,7 +140,7 @@ def score_toxicity(docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id",
     def run(batches):
         weights, thresholds = shared.value
         chosen = weights != 0
-        for batch in batches:
+        for batch in small_batches(batches):
             scores = np.array([weights[f].sum() for f in _features(batch.column(1), chosen)])
             above = 1 / (1 + np.exp(np.clip(thresholds - scores[:, None], -50, 50))) if len(scores) else np.zeros((0, 1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(above.sum(1)), pa.array(above[:, 0]), pa.array(above[:, 0] >= 0.5)],
