@@ -20,10 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import read_table
+from quarry.llm.tables import map_texts, read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-ROWS_AT_ONCE = 1000
 MAX_CACHED = 500_000
 
 
@@ -121,12 +120,10 @@ class Encoder:
 
 
 def encoded_batches(batches, serialized: str):
-    """(ids, encodings) of consecutive slices of Arrow batches of (id, text); null texts are empty."""
+    """(ids, encodings) of Arrow batches of (id, text); null texts are empty."""
     encoder = Encoder(serialized)
     for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            part = batch.slice(at, ROWS_AT_ONCE)
-            yield part.column(0), encoder.encode([t or "" for t in part.column(1).to_pylist()])
+        yield batch.column(0), encoder.encode([t or "" for t in batch.column(1).to_pylist()])
 
 
 def encode(docs: DataFrame, serialized: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -140,7 +137,7 @@ def encode(docs: DataFrame, serialized: str, id_col: str = "doc_id", text_col: s
         for ids, found in encoded_batches(batches, shared.value):
             yield pa.RecordBatch.from_arrays([ids, pa.array(found, pa.binary())], [id_col, "ids"])
 
-    return docs.select(docs[id_col].cast("long").alias(id_col), docs[text_col].cast("string")).mapInArrow(run, f"`{id_col}` long, ids binary")
+    return map_texts(docs.select(docs[id_col].cast("long").alias(id_col), docs[text_col].cast("string")), run, f"`{id_col}` long, ids binary")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], offsets: bool = False) -> DataFrame:
@@ -154,15 +151,13 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], offsets: bool = False) -
     def run(batches):
         table = shared.value
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                tokens = [[table[i] for i in np.frombuffer(ids, dtype="<u4").tolist()] for ids in part.column(1).to_pylist()]
-                out = [pa.array([b"".join(t) for t in tokens], pa.binary())]
-                if offsets:
-                    out.append(pa.array([_starts(t) for t in tokens], pa.list_(pa.int32())))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *out], [key, "ids", "bytes", "starts"][:2 + len(out)])
-
-    return encoded.mapInArrow(run, f"`{key}` long, ids binary, bytes binary" + ", starts array<int>" * offsets)
+            tokens = [[table[i] for i in np.frombuffer(ids, dtype="<u4").tolist()] for ids in batch.column(1).to_pylist()]
+            out = [pa.array([b"".join(t) for t in tokens], pa.binary())]
+            if offsets:
+                out.append(pa.array([_starts(t) for t in tokens], pa.list_(pa.int32())))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *out], [key, "ids", "bytes", "starts"][:2 + len(out)])
+
+    return map_texts(encoded, run, f"`{key}` long, ids binary, bytes binary" + ", starts array<int>" * offsets)
 
 
 def _starts(tokens: list[bytes]) -> np.ndarray:

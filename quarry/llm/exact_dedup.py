@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import read_table, rows_with_ids, saved
+from quarry.llm.tables import map_texts, read_table, rows_with_ids, saved
 
 PRIMES = (2147483647, 2147483629, 2147483587)
 BASE = 1_000_003
@@ -71,7 +71,7 @@ def _fingerprints(texts: DataFrame, primes: tuple[int, ...]) -> DataFrame:
                                                  ["row", "id", "chars", "sha", "bytes", *hashes])
 
     schema = "row long, id long, chars long, sha string, bytes long, " + ", ".join(f"{h} long" for h in hashes)
-    return (texts.mapInArrow(terms, schema).groupBy("row")
+    return (map_texts(texts, terms, schema).groupBy("row")
             .agg(*[F.first(c).alias(c) for c in ("id", "chars", "sha")], F.sum("bytes").alias("bytes"),
                  *[(F.sum(h) % p).alias(h) for h, p in zip(hashes, primes)]).drop("row"))
 
@@ -86,7 +86,7 @@ def _contents(texts: DataFrame) -> DataFrame:
                 if chunks:
                     yield pa.RecordBatch.from_pydict({"id": [i] * len(chunks), "position": range(len(chunks)), "content": chunks})
 
-    return texts.mapInArrow(cut, "id long, position long, content binary")
+    return map_texts(texts, cut, "id long, position long, content binary")
 
 
 def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

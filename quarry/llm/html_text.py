@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import read_table
+from quarry.llm.tables import map_texts, read_table
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -117,7 +117,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", k
 
     chosen = pages.select(id_col, *keep, pages[html_col].cast("string").alias("__html"))
     schema = chosen.drop("__html").schema.add("text", "string").add("n_chars", "long")
-    return chosen.mapInArrow(run, schema)
+    return map_texts(chosen, run, schema)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.tables import read_table, rows_with_ids, rows_without_ids, saved
-from quarry.llm.wordhash import mix, shingle_sets, small_batches
+from quarry.llm.tables import map_texts, read_table, rows_with_ids, rows_without_ids, saved
+from quarry.llm.wordhash import mix, shingle_sets
 
 COUNT_BITS = 18
 MAX_MATCHES = 4
@@ -48,13 +48,13 @@ def _bucket_counts(texts: DataFrame, words: int) -> np.ndarray:
     """Occurrences of all n-grams of all texts, summed in 2^18 hash buckets."""
     def count(batches):
         total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-        for batch in small_batches(batches):
+        for batch in batches:
             for grams in shingle_sets(batch.column(1), words):
                 np.add.at(total, grams >> np.uint64(64 - COUNT_BITS), 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["bucket", "n"])
 
-    rows = texts.mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    rows = map_texts(texts, count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
     counts[rows["bucket"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy(dtype=np.int64)
     return counts
@@ -81,7 +81,7 @@ def _prefixes(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
     def build(batches):
         order, others = shared.value
-        for batch in small_batches(batches):
+        for batch in batches:
             sizes, first, second, matches, prefixes, odd = [], [], [], [], [], []
             for grams in shingle_sets(batch.column(1), words):
                 bucket = grams >> np.uint64(64 - COUNT_BITS)
@@ -101,7 +101,7 @@ def _prefixes(texts: DataFrame, words: int, percent: int) -> DataFrame:
                  pa.array(matches, pa.int32()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), pa.array(odd, pa.list_(pa.int64()))],
                 ["id", "n", "f1", "f2", "matches", "prefix", "odd"])
 
-    return texts.mapInArrow(build, "id long, n long, f1 long, f2 long, matches int, prefix array<long>, odd array<long>")
+    return map_texts(texts, build, "id long, n long, f1 long, f2 long, matches int, prefix array<long>, odd array<long>")
 
 
 def _plausible(pairs: DataFrame, table: DataFrame, percent: int) -> DataFrame:
@@ -152,7 +152,7 @@ def _candidates(split: DataFrame, percent: int) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The candidate ``pairs`` (a, b) whose whole sets reach the threshold."""
     def sets(batches):
-        for batch in small_batches(batches):
+        for batch in batches:
             found = [g.view(np.int64) for g in shingle_sets(batch.column(1), words)]
             ends = np.cumsum([0] + [len(g) for g in found]).astype(np.int32)
             flat = np.concatenate(found) if found else np.zeros(0, np.int64)
@@ -160,7 +160,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
                 [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["id", "grams"])
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    grams = saved(rows_with_ids(texts, "id", ids).mapInArrow(sets, "id long, grams array<long>")
+    grams = saved(map_texts(rows_with_ids(texts, "id", ids), sets, "id long, grams array<long>")
                   .dropDuplicates(["id"]), "grams")
     both = (pairs.join(grams.withColumnsRenamed({"id": "a", "grams": "x"}), "a")
             .join(grams.withColumnsRenamed({"id": "b", "grams": "y"}), "b")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.byte_bpe import encoded_batches
-from quarry.llm.tables import read_table, saved
+from quarry.llm.tables import map_texts, read_table, saved
 from quarry.operators.ordering import group_positions
 
 CAPACITY = 1024
@@ -93,8 +93,8 @@ def token_pieces(docs: DataFrame, serialized: str, id_col: str = "doc_id", text_
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))], [id_col, "piece", "start", "length", "ids"])
 
-    return docs.select(docs[id_col].cast("long").alias(id_col), docs[text_col].cast("string")) \
-        .mapInArrow(cut, f"`{id_col}` long, piece int, start long, length long, ids binary")
+    texts = docs.select(docs[id_col].cast("long").alias(id_col), docs[text_col].cast("string"))
+    return map_texts(texts, cut, f"`{id_col}` long, piece int, start long, length long, ids binary")
 
 
 def pack(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -> DataFrame:

@@ -9,6 +9,8 @@ from quarry.session import work_path
 
 #: Id lists are first matched on this many hash buckets, so the broadcast side never exceeds 2^20 rows.
 ID_BUCKETS = 1 << 20
+#: Rows that Spark hands to Python at a time where they hold whole texts.
+TEXT_ROWS = 1000
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -21,6 +23,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_texts(df: DataFrame, function, schema: str) -> DataFrame:
+    """``df.mapInArrow`` with at most 1,000 rows a batch, so that batches of whole texts stay small on both sides.
+
+    Spark reads the batch size when a job starts, so the session keeps it; a lower one is left alone.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= TEXT_ROWS:
+        conf.set(name, str(TEXT_ROWS))
+    return df.mapInArrow(function, schema)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import read_table, rows_with_ids, rows_without_ids, saved
-from quarry.llm.wordhash import SIGNS, small_batches, text_blocks, word_hashes
+from quarry.llm.tables import map_texts, read_table, rows_with_ids, rows_without_ids, saved
+from quarry.llm.wordhash import SIGNS, text_blocks, word_hashes
 
 FEATURE_BITS = 20
 #: Words of one stem share the hashes of their first bytes.
@@ -111,11 +111,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     def features(chosen=None):
         def run(batches):
-            for batch in small_batches(batches):
+            for batch in batches:
                 found = pa.array([f.astype(np.int32) for f in _features(batch.column(0), chosen)], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([found, batch.column(1)], ["features", "toxic"])
 
-        return sample.mapInArrow(run, "features array<int>, toxic int")
+        return map_texts(sample, run, "features array<int>, toxic int")
 
     share = sample.agg(F.avg("toxic")).first()[0] or 0.0
     useful = (features().select(F.explode("features").alias("feature"), "toxic").groupBy("feature")
@@ -140,14 +140,14 @@ def score_toxicity(docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id",
     def run(batches):
         weights, thresholds = shared.value
         chosen = weights != 0
-        for batch in small_batches(batches):
+        for batch in batches:
             scores = np.array([weights[f].sum() for f in _features(batch.column(1), chosen)])
             above = 1 / (1 + np.exp(np.clip(thresholds - scores[:, None], -50, 50))) if len(scores) else np.zeros((0, 1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(above.sum(1)), pa.array(above[:, 0]), pa.array(above[:, 0] >= 0.5)],
                                              [id_col, "expected_severity", "toxic_probability", "toxic"])
 
-    return docs.select(docs[id_col].cast("long").alias(id_col), docs[text_col].cast("string")) \
-        .mapInArrow(run, f"`{id_col}` long, expected_severity double, toxic_probability double, toxic boolean")
+    texts = docs.select(docs[id_col].cast("long").alias(id_col), docs[text_col].cast("string"))
+    return map_texts(texts, run, f"`{id_col}` long, expected_severity double, toxic_probability double, toxic boolean")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
