@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from quarry.llm.tables import map_texts, read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_CACHED = 500_000
+#: Texts cut into pieces at a time, and pieces remembered per task; both bound what a task holds.
+ROWS_AT_ONCE = 250
+MAX_CACHED = 150_000
 
 
 def byte_characters() -> list[str]:
@@ -123,7 +125,9 @@ def encoded_batches(batches, serialized: str):
     """(ids, encodings) of Arrow batches of (id, text); null texts are empty."""
     encoder = Encoder(serialized)
     for batch in batches:
-        yield batch.column(0), encoder.encode([t or "" for t in batch.column(1).to_pylist()])
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part = batch.slice(at, ROWS_AT_ONCE)
+            yield part.column(0), encoder.encode([t or "" for t in part.column(1).to_pylist()])
 
 
 def encode(docs: DataFrame, serialized: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
