@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents of ``data_dir``; returns the packed pieces."""
+    """All stages over the documents of ``data_dir``; returns the packed pieces with their token ids."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, data_dir), name)

@@ -14,7 +14,7 @@ import os
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.byte_bpe import encoded_batches
@@ -97,19 +97,23 @@ def token_pieces(docs: DataFrame, serialized: str, id_col: str = "doc_id", text_
     return map_texts(texts, cut, f"`{id_col}` long, piece int, start long, length long, ids binary")
 
 
-def pack(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -> DataFrame:
+def pack(pieces: DataFrame, order: list[str | Column], capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``; sequences are filled from 0 without gaps.
 
-    Needs a ``length`` column of 1 to ``capacity``; ``order`` names columns that tell pieces
-    apart. Null and repeated ids are pieces like any other; no pieces give no sequences.
+    Needs a ``length`` column of 1 to ``capacity``; ``order`` tells pieces apart. Null and
+    repeated ids are pieces like any other; no pieces give no sequences. Only lengths and order
+    are sorted; all other columns join their places by a row number.
     """
-    pieces = saved(pieces, "pieces")
+    columns = pieces.columns
+    pieces = saved(pieces.withColumn("__row", F.monotonically_increasing_id()), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = pieces.sparkSession.createDataFrame(plan_sequences(counts, capacity) or [(0, 0, 0, 0, 0)],
                                                "length long, first long, last long, base long, offset long")
-    numbered = group_positions(pieces, ["length"], order, name="__at", start=0)
-    return (numbered.join(F.broadcast(plan), "length").where("__at between first and last")
-            .withColumn("sequence_id", F.expr("base + __at - first")).select(*pieces.columns, "sequence_id", "offset"))
+    keys = [(F.col(c) if isinstance(c, str) else c).alias(f"__key{n}") for n, c in enumerate(order)]
+    numbered = group_positions(pieces.select("__row", "length", *keys), ["length"], [f"__key{n}" for n in range(len(keys))], name="__at", start=0)
+    places = (numbered.join(F.broadcast(plan), "length").where("__at between first and last")
+              .select("__row", F.expr("base + __at - first").alias("sequence_id"), "offset"))
+    return pieces.join(places, "__row").select(*columns, "sequence_id", "offset")
 
 
 def _tokenizer(folder: str | None) -> str:
@@ -117,11 +121,14 @@ def _tokenizer(folder: str | None) -> str:
 
 
 def packed_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """Where every piece of every text goes, with a checksum of its token ids instead of the ids."""
-    pieces = token_pieces(docs, _tokenizer(folder)).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(pieces, ["doc_id", "piece", "ids_crc32"])
+    """Every piece of every text with its token ids (little-endian, four bytes each) and its place in a sequence.
+
+    The pieces of one ``sequence_id``, joined in the order of ``offset``, are a training sequence.
+    """
+    return pack(token_pieces(docs, _tokenizer(folder)), ["doc_id", "piece", F.crc32("ids")])
 
 
 def document_sequences(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """All documents packed into sequences of at most 1024 tokens."""
-    return packed_texts(read_table(spark, data_dir, "documents"), folder)
+    """Where every piece of every document goes in sequences of at most 1024 tokens, with a checksum of its token ids."""
+    return (packed_texts(read_table(spark, data_dir, "documents"), folder)
+            .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"))
