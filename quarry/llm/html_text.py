@@ -3,14 +3,19 @@
 Text nodes are grouped by the path of block elements from the root to them. Pages put an
 article's paragraphs on few paths with long, punctuated text, and menus or notices on paths with
 short bits. Each path gets a ratio of its text length, and of its punctuation, to its number of
-nodes; both are smoothed over neighbouring nodes in page order, multiplied, and shared among the
-paths of one container. Containers that reach a fraction of the best one are the content.
-Elements that by their meaning hold no article text (navigation, forms, scripts, comments ...)
-never count, and an ``article`` or ``main`` element is preferred over its surroundings.
+nodes; both are smoothed over neighbouring nodes of a container and multiplied. Containers whose
+ratio reaches a fraction of the best one are the content, however much text they hold.
+An ``article`` or ``main`` element with enough of the text is preferred over its surroundings.
+Without one, the article is the smallest element around the chosen containers and their siblings,
+and its shorter sections and headings belong to it too.
+
+Scripts, controls and the like never count. Navigation, forms, comments and what class names mark
+as boilerplate do not count either, unless most of the page's sentences are inside.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from html.parser import HTMLParser
 
@@ -24,8 +29,10 @@ from quarry.llm.tables import map_texts, read_table
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SKIPPED = frozenset("head script style noscript template nav footer aside form button select textarea iframe svg canvas object "
-                    "dialog menu header".split())
+#: Elements without readable text, and those that seldom hold an article.
+UNREAD = frozenset("head script style noscript template button select textarea iframe svg canvas object".split())
+ASIDE = frozenset("nav footer aside dialog menu".split())
+SKIPPED = ASIDE | {"form", "header"}
 #: Words in class or id attributes that mark boilerplate.
 MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|login|menu|modal|"
                    r"nav\w*|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|"
@@ -33,29 +40,33 @@ MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?
 #: An opening tag of the key ends an open element of the values, as end tags may be left out.
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"},
         "th": {"td", "th", "p"}, "option": {"option"}, "body": {"head"}}
+CONTAINERS = frozenset("article main section div body td".split())
+ARTICLES = ("article", "main")
+SENTENCE = re.compile(r"[.!?\u2026\u3002\uff01\uff1f]")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LEAST_SHARE = 0.2
-SMOOTHING = np.array([0.25, 0.5, 0.25])
+#: Article elements with a smaller share of a page's text are teasers beside the real one.
+TEASER_SHARE = 0.05
 
 
 class Blocks(HTMLParser):
-    """Collects (container, path, text) of every run of text between block-level tags, in page order."""
+    """Collects (path, text) of every run of text between block-level tags, in page order.
+
+    A path lists the open elements as (tag, whether it looks like boilerplate, running number).
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []
         self.count = 0
         self.parts: list[str] = []
-        self.found: list[tuple[tuple, tuple, str]] = []
+        self.found: list[tuple[tuple, str]] = []
 
     def flush(self):
         text = " ".join("".join(self.parts).split())
         self.parts = []
-        if text and not any(skip for _, skip, _ in self.open):
-            path = tuple(self.open)
-            last = max((i for i, (tag, _, _) in enumerate(path) if tag in ("article", "main", "section", "div", "body", "td")), default=-1)
-            article = next((i for i, (tag, _, _) in enumerate(path) if tag in ("article", "main")), None)
-            container = path[:(last if article is None else article) + 1]
-            self.found.append((container, tuple(tag for tag, _, _ in path), text))
+        if text and not any(tag in UNREAD for tag, _, _ in self.open):
+            self.found.append((tuple(self.open), text))
 
     def handle_data(self, data):
         self.parts.append(data)
@@ -83,28 +94,75 @@ class Blocks(HTMLParser):
                 pass
 
 
+def _within(path: tuple, tags: tuple[str, ...]) -> bool:
+    return any(tag in tags for tag, _, _ in path)
+
+
+def _without_boilerplate(found: list[tuple[tuple, str]]) -> list[tuple[tuple, str]]:
+    """Leaves out text in elements that look like boilerplate, but for those with most of the sentences.
+
+    Sentences are looked for in ``article`` elements, else in ``main``, else everywhere but in
+    elements that are beside the article by definition.
+    """
+    weights = [len(text) if SENTENCE.search(text) else 0 for _, text in found]
+    for tag in ("article", "main"):
+        inside = [w * _within(path, (tag,)) for w, (path, _) in zip(weights, found)]
+        if sum(inside) > TEASER_SHARE * sum(weights):
+            weights = inside
+            break
+    else:
+        tag = None
+    held: dict[int, int] = {}
+    for weight, (path, _) in zip(weights, found):
+        for name, marked, number in path:
+            if marked:
+                held[number] = held.get(number, 0) + weight * (tag is not None or name not in ASIDE)
+    silent = {number for number, weight in held.items() if 2 * weight <= sum(weights)}
+    return [(path, text) for path, text in found if not any(number in silent for _, _, number in path)]
+
+
+def _container(path: tuple, article: bool) -> tuple:
+    places = [i for i, (tag, _, _) in enumerate(path) if tag in (ARTICLES if article else CONTAINERS)]
+    return path[:(places[0 if article else -1] if places else -1) + 1]
+
+
 def main_text(html: str | None) -> str:
     """The content blocks of a page in page order, one per line; empty for null or when there is none."""
     parser = Blocks()
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    if not parser.found:
+    found = _without_boilerplate(parser.found)
+    inside = [(path, text) for path, text in found if _within(path, ARTICLES)]
+    article = sum(len(t) for _, t in inside) > TEASER_SHARE * sum(len(t) for _, t in found)
+    if article:
+        found = inside
+    if not found:
         return ""
-    containers, paths, texts = zip(*parser.found)
+    paths, texts = zip(*found)
+    containers = [_container(path, article) for path in paths]
+    number = np.array([c[-1][2] if c else 0 for c in containers])
     lengths = np.array([len(t) for t in texts], dtype=float)
     signs = np.array([1 + sum(map(t.count, ".,;:!?")) for t in texts], dtype=float)
-    names, at = np.unique([repr((c, p)) for c, p in zip(containers, paths)], return_inverse=True)
-    nodes = np.bincount(at)
-    smooth = lambda v: np.convolve(np.pad(v, 1, mode="edge"), SMOOTHING, mode="valid")
-    ratio = smooth((np.bincount(at, lengths) / nodes)[at]) * smooth((np.bincount(at, signs) / nodes)[at])
-    scores: dict[tuple, float] = {}
-    for container, value in zip(containers, ratio * lengths):
-        scores[container] = scores.get(container, 0.0) + value
-    articles = {c for c in scores if c and c[-1][0] in ("article", "main")}
-    best = max(scores[c] for c in articles or scores)
-    chosen = {c for c in articles or scores if scores[c] >= LEAST_SHARE * best}
-    return "\n".join(t for c, t in zip(containers, texts) if c in chosen)
+    _, at = np.unique([f"{n} {' '.join(tag for tag, _, _ in path)}" for n, path in zip(number, paths)], return_inverse=True)
+    nodes, same = np.bincount(at), number[1:] == number[:-1]
+
+    def smooth(totals):
+        v = (totals / nodes)[at]
+        return (np.where(np.r_[False, same], np.roll(v, 1), v) + 2 * v + np.where(np.r_[same, False], np.roll(v, -1), v)) / 4
+
+    ratio = np.sqrt(smooth(np.bincount(at, lengths)) * smooth(np.bincount(at, signs)))
+    _, of = np.unique(number, return_inverse=True)
+    score = (np.bincount(of, ratio * lengths) / np.bincount(of, lengths))[of]
+    chosen = score >= LEAST_SHARE * score.max()
+    if not article:
+        around = os.path.commonprefix([c[:-1] for c, keep in zip(containers, chosen) if keep])
+        within = [path[:len(around)] == tuple(around) for path in paths]
+        sentences = {n for n, text, near in zip(number, texts, within) if near and SENTENCE.search(text)}
+        chosen |= np.isin(number, list(sentences))
+        for i in range(len(texts) - 2, -1, -1):
+            chosen[i] |= chosen[i + 1] and within[i] and paths[i][-1:] != () and paths[i][-1][0] in HEADINGS
+    return "\n".join(t for t, keep in zip(texts, chosen) if keep)
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", keep: tuple[str, ...] = ("url",)) -> DataFrame:

@@ -48,6 +48,28 @@ def test_main_text_without_boilerplate(wrap):
     assert html_text.main_text(PAGE % (wrap % body)) == "A title\nFirst & bold text, with marks. It goes on for a while.\nSecond one, closed by the end."
 
 
+def test_all_sections_of_an_article_stay():
+    long, short = "Some words, and then some more. " * 16, "Some words, and then some more. " * 6
+    sections = [[long] * 3, [short] * 3, ["One short remark."]]
+    body = "".join(f"<div><h2>Part</h2>{''.join(f'<p>{p}</p>' for p in ps)}</div>" for ps in sections)
+    expected = [line.strip() for ps in sections for line in ["Part", *ps]]
+    assert html_text.main_text(PAGE % body).split("\n") == expected
+    assert html_text.main_text(PAGE % f"<div><div><a href=x>Older</a></div><section>{body}</section></div>").split("\n") == expected
+
+
+@pytest.mark.parametrize("wrap", ["<form>%s</form>", "<div class='content has-sidebar'>%s</div>", "<header>%s"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_wrapped_pages_keep_their_text(wrap, tag):
+    text = "A sentence, with a few words in it. " * 9
+    page = wrap % f"<nav>Home</nav><{tag}><p>{text}</p><p>{text}</p></{tag}><div class=comments><p>Nice, thanks.</p></div>"
+    assert html_text.main_text(f"<body>{page}</body>") == "\n".join([text.strip()] * 2)
+
+
+def test_long_comments_are_no_article():
+    comments = "<div id=comments>" + "<p>One more comment, with some words.</p>" * 50 + "</div>"
+    assert html_text.main_text(f"<main><article><p>{'The article itself. ' * 30}</p></article>{comments}</main>") == ("The article itself. " * 30).strip()
+
+
 def test_pages_without_content(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<nav>Home</nav>"), (4, "u", "<p"), (5, "u", "plain"), (6, None, "<div>" * 3000 + "deep")]
     found = {r.page_id: r for r in html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
