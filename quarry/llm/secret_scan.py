@@ -157,9 +157,14 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .withColumnRenamed("id", id_col)
 
 
-def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = RULES,
+def mask_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES,
                  mask: str = MASK) -> DataFrame:
-    """``docs`` with every secret replaced by ``mask``; all rows and columns stay, other texts unchanged."""
+    """``docs`` with every secret replaced by ``mask``; all rows and columns stay, other texts unchanged.
+
+    Every row is scanned and masked by itself, whatever its id.
+    """
+    columns = docs.columns
+    docs, id_col = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "texts"), "__row"
     hits = saved(find_secrets(docs, id_col, text_col, rules).withColumnsRenamed({id_col: "__id", "spans": "__spans"}), "secrets")
     clean = rows_without_ids(docs, id_col, hits.select("__id"))
     text = F.col(text_col)
@@ -173,7 +178,7 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                          lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
     found = rows_with_ids(docs, id_col, hits.select("__id"))
     found = found.join(hits, found[id_col] == hits["__id"]).withColumn(text_col, masked).drop("__id", "__spans")
-    return clean.unionByName(found)
+    return clean.unionByName(found).select(*columns)
 
 
 def _of_kind(kind: str):
