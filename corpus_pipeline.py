@@ -16,11 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.exact_dedup import equal_texts
+from quarry.llm.exact_dedup import WHITE_SPACE, equal_texts
 from quarry.llm.jaccard_join import similar_groups
 from quarry.llm.packing import packed_texts
 from quarry.llm.secret_scan import mask_secrets
-from quarry.llm.tables import read_table, rows_without_ids, saved
+from quarry.llm.tables import read_table, rows_with_ids, rows_without_ids, saved
 from quarry.llm.toxicity import without_toxic
 
 
@@ -29,7 +29,16 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return rows_without_ids(docs, "doc_id", equal_texts(docs).where("not kept").select("doc_id"))
+    """Rows that share an id are told apart by their texts; of equal ones the longest stays, once."""
+    found = saved(equal_texts(docs), "copies")
+    repeated = saved(found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
+    single = rows_without_ids(docs, "doc_id", found.where("not kept").select("doc_id").union(repeated))
+    digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), WHITE_SPACE.decode(), ""), 256)
+    kept = found.where("kept").select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__sha")).distinct()
+    rows = rows_with_ids(docs, "doc_id", repeated).withColumn("__digest", digest)
+    rows = rows.join(kept, (rows["doc_id"] == kept["__id"]) & (rows["__digest"] == kept["__sha"]), "left_semi")
+    once = rows.groupBy("doc_id", "__digest").agg(F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), "text")).alias("row"))
+    return single.unionByName(once.select("row.*"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
