@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,9 @@ from pyspark.sql import types as T
 from quarry.functions.hashing import seeded_hash
 from quarry.operators import scoring
 from quarry.plans.access_profile import access_log
+from quarry.plans.access_search import pending_boosted_scores, pending_forest_scores
 from quarry.session import checkpoint_root, work_path
+from quarry.sources.sinks import write_scores
 from quarry.sources.tables import ACCESS_FEATURES
 
 MODEL_SEED = 5
@@ -76,14 +78,6 @@ def logistic(C: float, n: int, features: str = "onehot") -> LogisticRegression:
                               elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=100)
 
 
-def boosted(rounds: int = 155, depth: int = 8, rate: float = 0.3, colsample: float = 0.45,
-            min_leaf: int = 1) -> GBTClassifier:
-    """Logistic-loss boosted trees; Spark samples features per split rather than per tree."""
-    return GBTClassifier(featuresCol="codes", labelCol="label", maxIter=rounds, maxDepth=depth, stepSize=rate,
-                         subsamplingRate=1.0, featureSubsetStrategy=str(colsample), minInstancesPerNode=min_leaf,
-                         maxBins=64, seed=MODEL_SEED)
-
-
 def forest(trees: int = 2000, impurity: str = "entropy", subset: str = "sqrt", bootstrap: bool = True,
            depth: int = 30) -> RandomForestClassifier:
     """Random forest grown to the deepest depth Spark supports (30).
@@ -128,44 +122,37 @@ def access_logistic_starter(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic_starter(spark, data_dir, work_path(spark, "logistic-starter"))[0]
 
 
-def tree_predictions(spark: SparkSession, data_dir: str, estimator, out_dir: str | None = None) -> DataFrame:
-    _, labelled, pending = _labelled_and_pending(spark, data_dir)
-    model = estimator.fit(numeric_features(labelled).persist())
-    predictions = _score(model, numeric_features(pending))
-    if out_dir:
-        write_scores(predictions, out_dir, "Id", "Action")
-    return predictions
-
-
 def access_boosted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pending requests scored by boosted trees: 155 rounds, depth 8, rate 0.3, 45% of features."""
-    return tree_predictions(spark, data_dir, boosted(), work_path(spark, "boosted-predictions"))
+    """Pending requests scored by boosted trees: 155 rounds, depth 8, rate 0.3, 45% of features per tree."""
+    return _written(pending_boosted_scores(spark, data_dir), work_path(spark, "boosted-predictions"))
 
 
 def access_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending requests scored by a 2,000-tree entropy forest."""
-    return tree_predictions(spark, data_dir, forest(2000), work_path(spark, "forest-predictions"))
+    return _written(pending_forest_scores(spark, data_dir), work_path(spark, "forest-predictions"))
 
 
-def write_scores(predictions: DataFrame, path: str, id_name: str, score_name: str, digits: int | None = None) -> None:
-    """CSV part files in id order, each with a header: id and score, at full precision or ``digits`` decimals."""
-    score = F.format_string(f"%.{digits}f", "score") if digits is not None else F.col("score").cast("string")
-    predictions.select(F.col("request_id").alias(id_name), score.alias(score_name)).orderBy(id_name) \
-        .write.mode("overwrite").option("header", True).csv(path)
+def _written(scores: DataFrame, path: str) -> DataFrame:
+    """``scores`` computed once and written as CSV."""
+    checkpoint_root(scores.sparkSession)
+    scores = scores.checkpoint()
+    write_scores(scores, path, "Id", "Action")
+    return scores
 
 
 def ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Logistic, boosted and forest scores of pending requests blended by rank average."""
     parts = {
         "logistic": logistic_starter(spark, data_dir)[0],
-        "boosted": tree_predictions(spark, data_dir, boosted()),
-        "forest": tree_predictions(spark, data_dir, forest(2000)),
+        "boosted": pending_boosted_scores(spark, data_dir),
+        "forest": pending_forest_scores(spark, data_dir),
     }
     scores = None
     for name, p in parts.items():
         part = p.select(F.lit(name).alias("model"), "request_id", "score")
         scores = part if scores is None else scores.unionByName(part)
-    scores = scores.persist()
+    checkpoint_root(spark)
+    scores = scores.checkpoint()
     blended = scoring.rank_average(scores)
     if out_dir:
         scores.write.mode("overwrite").partitionBy("model").parquet(f"{out_dir}/model_scores")
@@ -178,58 +165,7 @@ def access_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensemble(spark, data_dir, work_path(spark, "access-ensemble"))
 
 
-# ---------------------------------------------------------------- cross-validation
-
-def fold_rows(spark, data_dir) -> DataFrame:
-    """Labelled requests with numeric features and their stratified fold (0..9)."""
-    _, labelled, _ = _labelled_and_pending(spark, data_dir)
-    folds = scoring.stratified_folds(labelled.select("request_id", "action"), "action", "request_id", FOLDS) \
-        .select("request_id", "fold")
-    return numeric_features(labelled.join(folds, "request_id")).select("request_id", "label", "codes", "fold").persist()
-
-
-def fold_aucs(rows: DataFrame, estimator, parallelism: int = 4) -> list[tuple[int, int, float]]:
-    """(fold, n_test, auc) for each fold; independent fold fits run as concurrent Spark jobs."""
-    checkpoint_root(rows.sparkSession)
-
-    def one(k):
-        train, test = rows.where(F.col("fold") != k), rows.where(F.col("fold") == k)
-        return k, test.count(), _auc(_score(estimator.copy().fit(train), test))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return sorted(pool.map(one, range(FOLDS)))
-
-
-def access_cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-fold AUC of the 1,000-tree entropy forest on labelled requests."""
-    return spark.createDataFrame(fold_aucs(fold_rows(spark, data_dir), forest(1000)),
-                                 "fold int, n_test bigint, auc double")
-
-
-def _summary(aucs: list[float]) -> tuple[float, float]:
-    arr = np.array([a for a in aucs if not math.isnan(a)])
-    return (float(arr.mean()), float(arr.std())) if len(arr) else (float("nan"), float("nan"))
-
-
-def access_forest_grid_search(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Ten-fold AUC of 1,000-tree forests over impurity x features per split x bootstrap; the best is refitted."""
-    rows = fold_rows(spark, data_dir)
-    settings = [(i, s, b) for i in ("gini", "entropy") for s in ("sqrt", "log2") for b in (True, False)]
-
-    def one(setting):
-        mean, sd = _summary([a for _, _, a in fold_aucs(rows, forest(1000, *setting), parallelism=2)])
-        return (*setting, mean, sd)
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        results = list(pool.map(one, settings))
-    best = max(range(len(results)), key=lambda i: results[i][3])
-    impurity, subset, bootstrap = results[best][:3]
-    forest(1000, impurity, subset, bootstrap).fit(rows).write().overwrite().save(
-        model_path or work_path(spark, "forest-grid-best"))
-    return spark.createDataFrame([(*r, i == best) for i, r in enumerate(results)],
-                                 "impurity string, subset string, bootstrap boolean, mean_auc double, "
-                                 "sd_auc double, best boolean")
-
+# ---------------------------------------------------------------- feature importance
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     _, labelled, _ = _labelled_and_pending(spark, data_dir)
@@ -300,6 +236,11 @@ def svm_fold_auc(train: DataFrame, test: DataFrame, kernel: str, gamma: float, C
     return _auc(scored)
 
 
+def _summary(aucs: list[float]) -> tuple[float, float]:
+    arr = np.array([a for a in aucs if not math.isnan(a)])
+    return (float(arr.mean()), float(arr.std())) if len(arr) else (float("nan"), float("nan"))
+
+
 def access_svm_search(spark: SparkSession, data_dir: str, samples: int = 5, seed: int = 13) -> DataFrame:
     """Ten-fold AUC of kernel SVMs (C 1.5) on one-hot codes for five sampled kernel settings."""
     rows, labelled, _ = _labelled_and_pending(spark, data_dir)
