@@ -1,125 +1,18 @@
-"""Access-decision models: logistic regression on one-hot codes, boosted trees, random forests,
-their rank-averaged blend, and cross-validated searches.
+"""Access-decision models with fixed settings: boosted trees, a random forest, and the blend of both with logistic regression.
 
-Labelled requests (action not null) train; pending requests are scored. Tree models
-take the eight codes as numbers; the linear model takes them one-hot encoded with a
-vocabulary fitted on all requests. AUC is always the exact rank statistic from
-``scoring.roc_auc`` (ties count one half), computed on held-out rows.
+Labelled requests (action not null) train; pending requests are scored. Tree models take the eight
+codes as numbers.
 """
 
 from __future__ import annotations
 
-import math
-import random
-from concurrent.futures import ThreadPoolExecutor
-
-import numpy as np
-import pandas as pd
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quarry.functions.hashing import seeded_hash
 from quarry.operators import scoring
-from quarry.plans.access_profile import access_log
-from quarry.plans.access_search import pending_boosted_scores, pending_forest_scores
+from quarry.plans.access_search import logistic_starter, pending_boosted_scores, pending_forest_scores
 from quarry.session import checkpoint_root, work_path
 from quarry.sources.sinks import write_scores
-from quarry.sources.tables import ACCESS_FEATURES
-
-MODEL_SEED = 5
-FOLDS = 10
-
-
-# ---------------------------------------------------------------- features
-
-def one_hot_pipeline(cols: list[str] = ACCESS_FEATURES) -> Pipeline:
-    """Codes -> one indicator per value of each column, one shared vector; unseen values give all zeros."""
-    as_text = SQLTransformer(statement="SELECT *, " + ", ".join(f"CAST(`{c}` AS STRING) AS `{c}__s`" for c in cols)
-                             + " FROM __THIS__")
-    index = StringIndexer(inputCols=[f"{c}__s" for c in cols], outputCols=[f"{c}__i" for c in cols],
-                          stringOrderType="alphabetAsc", handleInvalid="keep")
-    # dropLast removes exactly the slot that handleInvalid='keep' adds for unseen values.
-    onehot = OneHotEncoder(inputCols=[f"{c}__i" for c in cols], outputCols=[f"{c}__v" for c in cols], dropLast=True)
-    assemble = VectorAssembler(inputCols=[f"{c}__v" for c in cols], outputCol="onehot")
-    return Pipeline(stages=[as_text, index, onehot, assemble])
-
-
-def numeric_features(df: DataFrame, cols: list[str] = ACCESS_FEATURES) -> DataFrame:
-    return df.withColumn("codes", array_to_vector(F.array(*[F.col(c).cast("double") for c in cols])))
-
-
-def _labelled_and_pending(spark, data_dir):
-    rows = access_log(spark, data_dir)
-    labelled = rows.where(F.col("action").isNotNull()).withColumn("label", F.col("action").cast("double"))
-    pending = rows.where(F.col("action").isNull())
-    return rows, labelled, pending
-
-
-def _score(model, df: DataFrame) -> DataFrame:
-    return model.transform(df).select("request_id", *[c for c in ("label",) if c in df.columns],
-                                      vector_to_array("probability")[1].alias("score"))
-
-
-def _auc(scored: DataFrame) -> float:
-    row = scoring.roc_auc(scored.withColumn("_g", F.lit(1)), ["_g"]).first()
-    return float(row["auc"]) if row is not None and row["auc"] is not None else float("nan")
-
-
-# ---------------------------------------------------------------- estimators
-
-def logistic(C: float, n: int, features: str = "onehot") -> LogisticRegression:
-    """L2 logistic regression with inverse strength C: Spark's regParam is 1 / (C * n) for n training rows."""
-    return LogisticRegression(featuresCol=features, labelCol="label", regParam=1.0 / (C * max(n, 1)),
-                              elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=100)
-
-
-def forest(trees: int = 2000, impurity: str = "entropy", subset: str = "sqrt", bootstrap: bool = True,
-           depth: int = 30) -> RandomForestClassifier:
-    """Random forest grown to the deepest depth Spark supports (30).
-
-    Node ids are cached between passes (checkpointed every 10 passes), which halves the
-    cost of growing deep trees.
-    """
-    return RandomForestClassifier(featuresCol="codes", labelCol="label", numTrees=trees, impurity=impurity,
-                                  featureSubsetStrategy=subset, bootstrap=bootstrap, maxDepth=depth,
-                                  cacheNodeIds=True, checkpointInterval=10, seed=MODEL_SEED)
-
-
-# ---------------------------------------------------------------- single models
-
-def holdout_mask(i: int, seed_step: int = 42, share: float = 0.2):
-    return seeded_hash(seed_step * i, F.col("request_id")) < share
-
-
-def logistic_starter(spark: SparkSession, data_dir: str, out_dir: str | None = None, C: float = 3.0):
-    """(predictions, holdout AUCs): ten repeated 20% holdouts, then a refit on all labelled rows."""
-    rows, labelled, pending = _labelled_and_pending(spark, data_dir)
-    encoder = one_hot_pipeline().fit(rows)
-    data = encoder.transform(labelled).select("request_id", "label", "onehot").persist()
-    aucs = []
-    for i in range(10):
-        held = holdout_mask(i)
-        train, test = data.where(~held), data.where(held)
-        model = logistic(C, train.count()).fit(train)
-        aucs.append((i, _auc(_score(model, test))))
-    final = logistic(C, data.count()).fit(data)
-    predictions = _score(final, encoder.transform(pending).select("request_id", "onehot"))
-    report = spark.createDataFrame(aucs, "holdout int, auc double")
-    if out_dir:
-        write_scores(predictions, f"{out_dir}/predictions", "id", "ACTION", digits=6)
-        report.unionByName(report.agg(F.lit(-1).alias("holdout"), F.avg("auc").alias("auc"))) \
-            .coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/holdout_auc")
-    return predictions, report
-
-
-def access_logistic_starter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pending requests scored by one-hot logistic regression (C 3), checked by ten repeated holdouts."""
-    return logistic_starter(spark, data_dir, work_path(spark, "logistic-starter"))[0]
 
 
 def access_boosted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,102 +56,3 @@ def ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 def access_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three access models' pending-request scores blended by rank average."""
     return ensemble(spark, data_dir, work_path(spark, "access-ensemble"))
-
-
-# ---------------------------------------------------------------- feature importance
-
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, labelled, _ = _labelled_and_pending(spark, data_dir)
-    model = forest(2000).fit(numeric_features(labelled))
-    imp = model.featureImportances.toArray()
-    total = float(imp.sum()) or 1.0
-    rows = sorted(((name, float(v) / total) for name, v in zip(ACCESS_FEATURES, imp)), key=lambda r: (-r[1], r[0]))
-    return spark.createDataFrame([(name, v, i + 1) for i, (name, v) in enumerate(rows)],
-                                 "feature string, importance double, rank int")
-
-
-def access_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight access codes ranked by a 2,000-tree forest's impurity importance."""
-    return feature_importance(spark, data_dir)
-
-
-# ---------------------------------------------------------------- kernel SVM on one-hot codes
-
-def _match_kernel(matches: np.ndarray, kernel: str, gamma: float, width: int) -> np.ndarray:
-    """Kernels between one-hot rows depend only on how many of the ``width`` codes two rows share."""
-    if kernel == "rbf":
-        return np.exp(-gamma * 2.0 * (width - matches))
-    if kernel == "poly":
-        return (gamma * matches) ** 3
-    return matches.astype(float)
-
-
-class OneHotKernelMap:
-    """Nystrom features for one-hot code rows from m landmark rows (kept on the driver: m x width codes)."""
-
-    def __init__(self, landmarks: np.ndarray, kernel: str, gamma: float, tol: float = 1e-10):
-        self.landmarks, self.kernel, self.gamma = landmarks, kernel, gamma
-        width = landmarks.shape[1]
-        kmm = _match_kernel((landmarks[:, None, :] == landmarks[None, :, :]).sum(-1), kernel, gamma, width)
-        s, u = np.linalg.eigh(kmm)
-        keep = s > tol * max(s.max(), 1e-300)
-        self.projection = u[:, keep] / np.sqrt(s[keep])
-
-    def transform(self, df: DataFrame, cols: list[str]) -> DataFrame:
-        shipped = df.sparkSession.sparkContext.broadcast((self.landmarks, self.projection, self.kernel, self.gamma))
-
-        @F.pandas_udf(T.ArrayType(T.DoubleType()))
-        def phi(codes: pd.Series) -> pd.Series:
-            landmarks, projection, kernel, gamma = shipped.value
-            if not len(codes):
-                return pd.Series([], dtype=object)
-            x = np.vstack(codes.to_numpy())
-            matches = (x[:, None, :] == landmarks[None, :, :]).sum(-1)
-            return pd.Series(list(_match_kernel(matches, kernel, gamma, landmarks.shape[1]) @ projection))
-
-        return df.withColumn("phi", array_to_vector(phi(F.array(*[F.col(c).cast("long") for c in cols]))))
-
-
-def svm_fold_auc(train: DataFrame, test: DataFrame, kernel: str, gamma: float, C: float, m: int = 300) -> float:
-    picked = train.select(seeded_hash(9, F.col("request_id")).alias("_h"),
-                          F.array(*[F.col(c) for c in ACCESS_FEATURES]).alias("_x")).orderBy("_h").limit(m).collect()
-    fmap = OneHotKernelMap(np.array([r["_x"] for r in picked], dtype=np.int64), kernel, gamma)
-    n = train.count()
-    svm = LinearSVC(featuresCol="phi", labelCol="label", regParam=1.0 / (C * max(n, 1)), standardization=False,
-                    maxIter=100).fit(fmap.transform(train, ACCESS_FEATURES))
-    margins = svm.transform(fmap.transform(train, ACCESS_FEATURES)).select(
-        "label", vector_to_array("rawPrediction")[1].alias("margin"))
-    curve = LogisticRegression(featuresCol="_m", labelCol="label", regParam=0.0).fit(
-        VectorAssembler(inputCols=["margin"], outputCol="_m").transform(margins))
-    a, b = float(curve.coefficients[0]), float(curve.intercept)
-    scored = svm.transform(fmap.transform(test, ACCESS_FEATURES)).select(
-        "request_id", "label", (1 / (1 + F.exp(-(F.lit(a) * vector_to_array("rawPrediction")[1] + F.lit(b))))).alias("score"))
-    return _auc(scored)
-
-
-def _summary(aucs: list[float]) -> tuple[float, float]:
-    arr = np.array([a for a in aucs if not math.isnan(a)])
-    return (float(arr.mean()), float(arr.std())) if len(arr) else (float("nan"), float("nan"))
-
-
-def access_svm_search(spark: SparkSession, data_dir: str, samples: int = 5, seed: int = 13) -> DataFrame:
-    """Ten-fold AUC of kernel SVMs (C 1.5) on one-hot codes for five sampled kernel settings."""
-    rows, labelled, _ = _labelled_and_pending(spark, data_dir)
-    # Number of indicator columns: distinct values over all eight codes.
-    width = sum(rows.agg(*[F.count_distinct(c).alias(c) for c in ACCESS_FEATURES]).first())
-    grid = [(k, g) for k in ("rbf", "linear", "poly") for g in (1.0 / width, 0.5, 1.0)]
-    chosen = random.Random(seed).sample(grid, samples)
-    folds = scoring.stratified_folds(labelled.select("request_id", "action"), "action", "request_id", FOLDS) \
-        .select("request_id", "fold")
-    data = labelled.join(folds, "request_id").select("request_id", "label", "fold", *ACCESS_FEATURES).persist()
-    def one(task):
-        (kernel, gamma), k = task
-        return svm_fold_auc(data.where(F.col("fold") != k), data.where(F.col("fold") == k), kernel, gamma, 1.5)
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        aucs = list(pool.map(one, [(c, k) for c in chosen for k in range(FOLDS)]))
-    results = [(kernel, float(gamma), *_summary(aucs[i * FOLDS:(i + 1) * FOLDS])) for i, (kernel, gamma) in enumerate(chosen)]
-    best = max(range(len(results)), key=lambda i: results[i][2])
-    return spark.createDataFrame([(*r, i == best) for i, r in enumerate(results)],
-                                 "kernel string, gamma double, mean_auc double, sd_auc double, best boolean")
-

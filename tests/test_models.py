@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quarry.models.boosting import StumpBoost
 from quarry.models.kernels import KernelSVM
-from quarry.plans import access_models, census_models, spectra
+from quarry.plans import access_models, access_search, census_models, spectra
 from quarry.sources.tables import read_table
 from tests.conftest import sf_dir
 
@@ -18,7 +18,7 @@ def _pending(spark, d):
 def test_logistic_starter_scores_every_pending_request_once(spark):
     d = sf_dir("sf0.01")
     out = tempfile.mkdtemp(prefix="qlr-")
-    preds, report = access_models.logistic_starter(spark, d, out)
+    preds, report = access_search.logistic_starter(spark, d, out)
     rows = preds.collect()
     assert len(rows) == _pending(spark, d).count() == len({r.request_id for r in rows})
     assert all(0.0 <= r.score <= 1.0 for r in rows)
@@ -38,7 +38,7 @@ def test_ensemble_scores_are_scaled_ranks(spark):
 
 
 def test_forest_importance_sums_to_one(spark):
-    rows = access_models.feature_importance(spark, sf_dir("sf0.001")).collect()
+    rows = access_search.access_feature_importance(spark, sf_dir("sf0.001"), trees=200).collect()
     assert len(rows) == 8 and abs(sum(r.importance for r in rows) - 1) < 1e-9
     assert [r.rank for r in sorted(rows, key=lambda r: r.rank)] == list(range(1, 9))
 
