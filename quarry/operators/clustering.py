@@ -1,30 +1,27 @@
 """Lloyd's k-means run separately within every group, as a loop of Spark jobs.
 
-A round is one join of the points with their group's centres (packed as one array per
-group, so the join is per group, never per point pair), a nearest-centre pick inside
-the row, and one grouped aggregate of coordinate means. Points are checkpointed once.
-While the total number of centres is below a fixed bound, centres live on the driver,
-are broadcast each round and groups that stopped moving leave the loop; beyond that
-bound they stay in a DataFrame checkpointed every round, so lineage stays short and the
-loop works for millions of groups.
-
-Dimensions listed in ``floor_dims`` move to the floor of their mean; the others move
-to the mean rounded to 9 decimals, which makes results independent of summation order.
-A centre with no points stays where it is. Distance is the weighted Euclidean distance;
-ties go to the lowest cluster number.
+Equal points are one row with a count. They are checkpointed once; each round every task adds up
+the points nearest to each centre, and only those sums reach the driver, which moves the centres.
+So the driver holds groups x clusters centres, whatever the number of points, and a group may hold
+any share of them. Where groups are many and each is small (the pixels of a photo), cluster each
+inside the task that holds it instead.
+
+Dimensions listed in ``floor_dims`` move to the floor of their mean; the others move to the mean.
+A centre with no points stays where it is. Distance is the weighted Euclidean distance; ties go to
+the lowest cluster number.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.session import checkpoint_root
 
-REAL_DIGITS = 9
-
-
 def _squared_distance(point: list, centre, dims: list[str], weights: dict[str, float]):
     total = None
     for d, p in zip(dims, point):
@@ -55,98 +52,62 @@ def nearest_packed(points: DataFrame, packed: DataFrame, group: list[str], dims:
         *points.columns, F.col("_best.cluster").alias("cluster"), F.col("_best.d2").alias("d2"))
 
 
-def _move(assigned: DataFrame, centres: DataFrame, group: list[str], dims: list[str], floor_dims: set[str],
-          point_dims: list[str]) -> DataFrame:
-    sums = assigned.groupBy(*group, "cluster").agg(
-        *[F.avg(F.col(p).cast("double")).alias(f"_m_{d}") for d, p in zip(dims, point_dims)])
-    moved = [
-        (F.floor(F.col(f"_m_{d}")).cast("double") if d in floor_dims else F.round(F.col(f"_m_{d}"), REAL_DIGITS))
-        for d in dims]
-    new = centres.join(sums, [*group, "cluster"], "left").select(
-        *group, "cluster",
-        *[F.when(F.col(f"_m_{d}").isNull(), F.col(d).cast("double")).otherwise(m).alias(d) for d, m in zip(dims, moved)],
-        *[F.col(d).cast("double").alias(f"_old_{d}") for d in dims])
-    return new
-
+def _assigned_sums(centres: np.ndarray, point_weights: np.ndarray):
+    """Per batch of (place, n, dims...): the weight and the weighted coordinate sums of every centre's nearest points."""
+    def run(batches):
+        sums = np.zeros((*centres.shape[:2], centres.shape[2] + 1))
+        for batch in batches:
+            place, n = batch.column(0).to_numpy(), batch.column(1).to_numpy().astype(float)
+            points = np.column_stack([batch.column(d + 2).to_numpy() for d in range(centres.shape[2])])
+            near = (((points[:, None] - centres[place]) ** 2) * point_weights).sum(2)
+            cell = place * centres.shape[1] + np.where(np.isnan(near), np.inf, near).argmin(1)
+            for d, values in enumerate([n, *(points * n[:, None]).T]):
+                sums[..., d] += np.bincount(cell, values, centres.shape[0] * centres.shape[1]).reshape(centres.shape[:2])
+        yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([sums.ravel().tolist()])], ["part", "sums"])
 
-MAX_DRIVER_CENTRES = 200_000
+    return run
 
 
-def kmeans(points: DataFrame, centres: DataFrame, group: list[str], dims: list[str],
-           weights: dict[str, float] | None = None, floor_dims=(), max_rounds: int = 100,
-           stop_when_stable: bool = True, point_dims: list[str] | None = None) -> DataFrame:
-    """Final centres: group..., cluster, dims... after at most ``max_rounds`` rounds.
+def kmeans(points: DataFrame, centres: DataFrame, group: list[str], dims: list[str], weights: dict[str, float] | None = None,
+           floor_dims=(), max_rounds: int = 100, count: str | None = None) -> DataFrame:
+    """Final centres: group..., cluster, dims... after at most ``max_rounds`` rounds, fewer if no centre moves any more.
 
-    ``points`` carries the group columns and the point coordinates ``point_dims``
-    (default: the same names as ``dims``); ``centres`` carries group..., cluster, dims...
-    With ``stop_when_stable`` a group stops after the first round in which none of its
-    centres moved (later rounds could not change it).
-
-    When the number of centres is at most ``MAX_DRIVER_CENTRES`` they are kept on the
-    driver and broadcast each round, and finished groups leave the loop; otherwise the
-    centres stay in a DataFrame that is checkpointed every round.
+    ``points`` carries the group columns and the coordinates ``dims``, and in ``count`` how many equal points a row stands for;
+    ``centres`` carries group..., cluster (0, 1, ...), dims.... Groups without centres are left out.
     """
     spark = points.sparkSession
     checkpoint_root(spark)
-    point_dims = point_dims or dims
-    pts = points.select(*group, *point_dims).checkpoint(eager=True)
-    n_centres = centres.count()
-    if n_centres <= MAX_DRIVER_CENTRES:
-        return _kmeans_small(pts, centres, group, dims, weights, set(floor_dims), max_rounds, stop_when_stable,
-                             point_dims)
-    current = centres.select(*group, "cluster", *[F.col(d).cast("double").alias(d) for d in dims]).checkpoint(eager=True)
+    table = centres.select(*group, F.col("cluster").cast("int").alias("cluster"), *[F.col(d).cast("double").alias(d) for d in dims])
+    rows = table.collect()
+    if not rows:
+        return table
+    places = {key: n for n, key in enumerate(dict.fromkeys(tuple(r[g] for g in group) for r in rows))}
+    at = np.full((len(places), max(r["cluster"] for r in rows) + 1, len(dims)), np.nan)
+    for r in rows:
+        at[places[tuple(r[g] for g in group)], r["cluster"]] = [r[d] for d in dims]
+    numbers = spark.createDataFrame([(*key, n) for key, n in places.items()], T.StructType([*[table.schema[g] for g in group], T.StructField("_place", T.LongType())]))
+    size = F.col(count) if count else F.lit(1)
+    dealt = points.join(F.broadcast(numbers), group).select("_place", size.cast("long").alias("_n"), *[F.col(d).cast("double").alias(d) for d in dims]).checkpoint()
+    point_weights, floors = np.array([float((weights or {}).get(d, 1.0)) for d in dims]), np.array([d in floor_dims for d in dims])
     for _ in range(max_rounds):
-        assigned = nearest(pts, current, group, dims, weights, point_dims)
-        new = _move(assigned, current, group, dims, set(floor_dims), point_dims).checkpoint(eager=True)
-        current = new.select(*group, "cluster", *dims)
-        if stop_when_stable:
-            changed = new.where(" OR ".join(f"NOT (`{d}` <=> `_old_{d}`)" for d in dims)).limit(1).count()
-            if changed == 0:
-                break
-    return current
-
-
-def _kmeans_small(pts, centres, group, dims, weights, floor_dims, max_rounds, stop_when_stable, point_dims):
-    spark = pts.sparkSession
-    schema = centres.select(*group, F.col("cluster").cast("int").alias("cluster"),
-                            *[F.col(d).cast("double").alias(d) for d in dims]).schema
-    centre_type = T.StructType([T.StructField("cluster", T.IntegerType()),
-                                *[T.StructField(d, T.DoubleType()) for d in dims]])
-    packed_schema = T.StructType([*[schema[g] for g in group], T.StructField("_centres", T.ArrayType(centre_type))])
-    state = {}
-    for r in centres.collect():
-        state.setdefault(tuple(r[g] for g in group), {})[r["cluster"]] = tuple(float(r[d]) for d in dims)
-    active = set(state)
-    for _ in range(max_rounds):
-        if not active:
+        parts = dealt.mapInArrow(_assigned_sums(at, point_weights), "part long, sums array<double>").collect()
+        # Added up in a fixed order, so that a repeated run moves the centres to the same places.
+        sums = np.sum([r["sums"] for r in sorted(parts)], axis=0).reshape(*at.shape[:2], -1)
+        held = sums[..., :1]
+        mean = sums[..., 1:] / np.maximum(held, 1)
+        moved = np.where(held > 0, np.where(floors, np.floor(mean), mean), at)
+        if np.array_equal(moved, at, equal_nan=True):
             break
-        rows = [(*key, [(c, *xy) for c, xy in sorted(state[key].items())]) for key in active]
-        packed = F.broadcast(spark.createDataFrame(rows, packed_schema))
-        assigned = nearest_packed(pts, packed, group, dims, weights, point_dims)
-        means = assigned.groupBy(*group, "cluster").agg(*[
-            (F.floor(F.avg(F.col(p).cast("double"))).cast("double") if d in floor_dims
-             else F.round(F.avg(F.col(p).cast("double")), REAL_DIGITS)).alias(d)
-            for d, p in zip(dims, point_dims)]).collect()
-        moved = set()
-        for r in means:
-            key = tuple(r[g] for g in group)
-            new = tuple(float(r[d]) for d in dims)
-            if state[key][r["cluster"]] != new:
-                state[key][r["cluster"]] = new
-                moved.add(key)
-        active = (moved & active) if stop_when_stable else active
-    return spark.createDataFrame([(*key, c, *xy) for key, cs in state.items() for c, xy in cs.items()], schema)
-
-
-def seed_first_distinct(points: DataFrame, group: list[str], dims: list[str], order: list, k: int) -> DataFrame:
-    """group..., cluster, dims...: per group the first k distinct points in ``order`` (cluster 0..k-1).
-
-    Each distinct point keeps its earliest order key (an aggregate), then a per-group
-    limited ranking takes the first k; no group is sorted whole.
+        at = moved
+    return spark.createDataFrame([(*[r[g] for g in group], r["cluster"], *at[places[tuple(r[g] for g in group)], r["cluster"]].tolist()) for r in rows], table.schema)
+
+
+def seed_first(distinct: DataFrame, group: list[str], dims: list[str], order: str, k: int) -> DataFrame:
+    """group..., cluster, dims...: per group the first k of its ``distinct`` points in ``order`` (cluster 0..k-1).
+
+    A per-group limited ranking takes the first k; no group is sorted whole.
     """
     from quarry.operators.ordering import first_n_per_group
 
-    keyed = points.select(*group, *dims, F.struct(*order).alias("_key"))
-    distinct = keyed.groupBy(*group, *dims).agg(F.min("_key").alias("_key"))
-    firsts = first_n_per_group(distinct, group, ["_key"], k, name="_rank")
+    firsts = first_n_per_group(distinct, group, [order], k, name="_rank")
     return firsts.select(*group, (F.col("_rank") - 1).cast("int").alias("cluster"), *dims)

@@ -18,6 +18,7 @@ from quarry.functions.hashing import seeded_hash
 from quarry.operators.ordering import row_index
 from quarry.operators.ratings import (PAIR, flag_known_items, genre_grid, genre_list, latest_versions,
                                       validate_answers)
+from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
 LOG_COLUMNS = ["user_id", "item_id", "rating", "ts", "seq"]
@@ -216,17 +217,18 @@ SEGMENT_WEIGHTS = {"age": 3.0, "rating": 1.0}
 def segments(points: DataFrame, k: int = SEGMENTS, rounds: int = SEGMENT_ROUNDS, seed: int = SEGMENT_SEED) -> DataFrame:
     """genre, cluster, age, rating, n_users, ages from points user_id, genre, age, rating.
 
-    Seeds are each genre's first k distinct points in seeded-hash order of user_id; the
-    loop stops early once no centre moves, since further rounds would change nothing.
+    Viewers at one point are one row, aggregated and saved once for seeds, rounds and the final assignment. Seeds are each
+    genre's first k points in seeded-hash order of their viewers.
     """
-    from quarry.operators.clustering import kmeans, nearest, seed_first_distinct
-
-    order = [seeded_hash(seed, F.col("user_id")), F.col("user_id")]
-    seeds = seed_first_distinct(points, ["genre"], ["age", "rating"], order, k)
-    centres = kmeans(points, seeds, ["genre"], ["age", "rating"], weights=SEGMENT_WEIGHTS, floor_dims={"age"},
-                     max_rounds=rounds)
-    assigned = nearest(points, centres, ["genre"], ["age", "rating"], weights=SEGMENT_WEIGHTS)
-    by_age = assigned.groupBy("genre", "cluster", "age").agg(F.count(F.lit(1)).alias("_n"))
+    from quarry.operators.clustering import kmeans, nearest, seed_first
+
+    checkpoint_root(points.sparkSession)
+    dims, key = ["age", "rating"], F.struct(seeded_hash(seed, F.col("user_id")), F.col("user_id"))
+    distinct = points.groupBy("genre", *dims).agg(F.count("*").alias("_n"), F.min(key).alias("_first")).checkpoint()
+    seeds = seed_first(distinct, ["genre"], dims, "_first", k)
+    centres = kmeans(distinct, seeds, ["genre"], dims, SEGMENT_WEIGHTS, {"age"}, rounds, count="_n")
+    assigned = nearest(distinct, centres, ["genre"], dims, weights=SEGMENT_WEIGHTS)
+    by_age = assigned.groupBy("genre", "cluster", "age").agg(F.sum("_n").alias("_n"))
     sizes = by_age.groupBy("genre", "cluster").agg(
         F.sum("_n").alias("n_users"),
         F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col("age"), F.col("_n"))))).alias("ages"))

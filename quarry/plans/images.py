@@ -2,16 +2,20 @@
 
 Images are stored one row each (height x width x channels bytes, B G R[ A] per pixel).
 Decoding is a generator inside the row: the pixel array is built from the image's
-bytes, so the bytes are never copied into each pixel row.
+bytes, so the bytes are never copied into each pixel row. Palettes are found in the task
+that reads the image, all rounds included, and no pixel is shuffled.
 """
 
 from __future__ import annotations
 
+import hashlib
+import heapq
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import seeded_hash
-from quarry.operators.clustering import kmeans, nearest, seed_first_distinct
 from quarry.sources.tables import read_table
 
 PALETTE_SIZE = 16
@@ -48,31 +52,80 @@ def image_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_pixels(read_table(spark, data_dir, "images"))
 
 
-def extract_palettes(pixels: DataFrame, k: int = PALETTE_SIZE, seed: int = PALETTE_SEED,
-                     max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _colours(image: dict) -> np.ndarray:
+    """height x width x (r, g, b) of one stored image."""
+    shape = image["height"], image["width"], image["n_channels"]
+    if len(image["data"]) != np.prod(shape):
+        raise ValueError(f"image {image['image_id']} has a data length that does not match its size")
+    return np.frombuffer(image["data"], dtype=np.uint8).reshape(shape)[..., 2::-1].astype(np.int64)
+
+
+def _nearest(planes: list, centres: np.ndarray) -> np.ndarray:
+    """The nearest centre for every element of the coordinate ``planes``, ties to the lower number; holds one distance per element."""
+    best = own = None
+    for cluster, centre in enumerate(centres.tolist()):
+        apart = sum((plane - value) ** 2 for plane, value in zip(planes, centre))
+        own = np.where(apart < best, cluster, own) if cluster else np.zeros_like(apart)
+        best = np.minimum(apart, best) if cluster else apart
+    return own
+
+
+def palette_positions(image_id: int, height: int, width: int, k: int, seed: int, max_rounds: int) -> np.ndarray:
+    """Final (x, y) centres of k-means on the pixel positions of one image."""
+    order = ((hashlib.md5(f"{seed}:{image_id}:{x}:{y}".encode()).hexdigest()[:8], x, y) for x in range(width) for y in range(height))
+    centres = np.array([(x, y) for _, x, y in heapq.nsmallest(k, order)], dtype=np.int64).reshape(-1, 2)
+    y, x = np.indices((height, width))
+    for _ in range(max_rounds if len(centres) else 0):
+        own = _nearest([x, y], centres).ravel()
+        held = np.bincount(own, minlength=len(centres))
+        sums = np.column_stack([np.bincount(own, plane.ravel(), len(centres)) for plane in (x, y)]).astype(np.int64)
+        moved = np.where(held[:, None] > 0, sums // np.maximum(held, 1)[:, None], centres)
+        if (moved == centres).all():
+            break
+        centres = moved
+    return centres
+
+
+def _each_image(images: DataFrame, function, schema: str) -> DataFrame:
+    """``function(image, colours)`` gives the columns after image_id; an image is one row, so its task needs no other."""
+    names = [c.split()[0] for c in schema.split(", ")]
+
+    def run(batches):
+        for batch in batches:
+            for n in range(batch.num_rows):
+                image = batch.slice(n, 1).to_pylist()[0]
+                columns = function(image, _colours(image))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), image["image_id"])), *(pa.array(c.astype(np.int32)) for c in columns)], names)
+
+    return images.select("image_id", "height", "width", "n_channels", "data").mapInArrow(run, schema)
+
+
+def extract_palettes(images: DataFrame, k: int = PALETTE_SIZE, seed: int = PALETTE_SEED, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """image_id, cluster, x, y, r, g, b: k-means on pixel positions, colour read at each final centre."""
-    key = seeded_hash(seed, F.col("image_id"), F.col("x"), F.col("y"))
-    seeds = seed_first_distinct(pixels, ["image_id"], ["x", "y"], [key, F.col("x"), F.col("y")], k)
-    centres = kmeans(pixels, seeds, ["image_id"], ["x", "y"], floor_dims={"x", "y"}, max_rounds=max_rounds)
-    at = centres.select("image_id", "cluster", F.col("x").cast("int").alias("x"), F.col("y").cast("int").alias("y"))
-    return at.join(pixels, ["image_id", "x", "y"]).select("image_id", "cluster", "x", "y", "r", "g", "b")
+    def palette(image: dict, colours: np.ndarray) -> list[np.ndarray]:
+        x, y = palette_positions(image["image_id"], image["height"], image["width"], k, seed, max_rounds).T
+        return [np.arange(len(x)), x, y, *colours[y, x].T]
+
+    return _each_image(images, palette, "image_id long, cluster int, x int, y int, r int, g int, b int")
 
 
 def palette_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A palette of 16 colours per photo from clustering pixel positions."""
-    return extract_palettes(image_pixels(spark, data_dir))
+    return extract_palettes(read_table(spark, data_dir, "images"))
+
 
+def redraw(images: DataFrame, k: int = PALETTE_SIZE, seed: int = PALETTE_SEED, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """image_id, x, y, r, g, b: each pixel in the nearest colour (RGB distance) of its image's palette; ties to the lower cluster."""
+    def drawn(image: dict, colours: np.ndarray) -> list[np.ndarray]:
+        x, y = palette_positions(image["image_id"], image["height"], image["width"], k, seed, max_rounds).T
+        palette = colours[y, x]
+        rows, columns = np.indices(colours.shape[:2])
+        own = _nearest(list(np.moveaxis(colours, 2, 0)), palette).ravel() if len(palette) else np.zeros(0, np.int64)
+        return [columns.ravel(), rows.ravel(), *palette[own].T]
 
-def quantize(pixels: DataFrame, palettes: DataFrame) -> DataFrame:
-    """Each pixel replaced by the nearest colour (RGB distance) of its image's palette; ties to the lower cluster."""
-    centres = palettes.select("image_id", "cluster", "r", "g", "b")
-    best = nearest(pixels.select("image_id", "x", "y", F.col("r").alias("pr"), F.col("g").alias("pg"),
-                                 F.col("b").alias("pb")),
-                   centres, ["image_id"], ["r", "g", "b"], point_dims=["pr", "pg", "pb"])
-    return best.join(centres, ["image_id", "cluster"]).select("image_id", "x", "y", "r", "g", "b")
+    return _each_image(images, drawn, "image_id long, x int, y int, r int, g int, b int")
 
 
 def palette_compression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every photo redrawn with at most 16 colours from its own palette."""
-    pixels = image_pixels(spark, data_dir)
-    return quantize(pixels, extract_palettes(pixels))
+    return redraw(read_table(spark, data_dir, "images"))

@@ -1,7 +1,6 @@
 """K-means jobs checked against a plain NumPy implementation of the same rules."""
 import hashlib
 import math
-from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
@@ -15,10 +14,6 @@ def H(seed, key):
     return int(hashlib.md5(f"{seed}:{key}".encode()).hexdigest()[:8], 16) / 2 ** 32
 
 
-def round9(x):
-    return float(Decimal(repr(float(x))).quantize(Decimal("1e-9"), rounding=ROUND_HALF_UP))
-
-
 def lloyd(points, centres, weights, floor_mask, rounds, stop):
     pts = np.asarray(points, dtype=float)
     c = np.asarray(centres, dtype=float)
@@ -31,7 +26,7 @@ def lloyd(points, centres, weights, floor_mask, rounds, stop):
             m = pts[a == j]
             if len(m):
                 mean = m.mean(axis=0)
-                new[j] = [math.floor(v) if f else round9(v) for v, f in zip(mean, floor_mask)]
+                new[j] = [math.floor(v) if f else v for v, f in zip(mean, floor_mask)]
         moved = not np.array_equal(new, c)
         c = new
         if stop and not moved:
@@ -96,15 +91,26 @@ def test_palettes_match_numpy(spark):
             assert got[(image_id, j)] == (int(x), int(y), *colour[(int(x), int(y))])
 
 
-def test_quantized_images_use_only_their_palette(spark):
+def test_redrawn_pixels_have_the_nearest_colour_of_their_palette(spark):
     d = sf_dir("sf0.001")
-    pal = {}
-    for r in images.palette_extraction(spark, d).collect():
-        pal.setdefault(r.image_id, set()).add((r.r, r.g, r.b))
+    palettes = {}
+    for r in images.palette_extraction(spark, d).orderBy("image_id", "cluster").collect():
+        palettes.setdefault(r.image_id, []).append((r.r, r.g, r.b))
+    before = {(r.image_id, r.x, r.y): np.array([r.r, r.g, r.b]) for r in images.image_pixels(spark, d).collect()}
     out = images.palette_compression(spark, d).collect()
-    assert len(out) == images.image_pixels(spark, d).count()
-    for r in out:
-        assert (r.r, r.g, r.b) in pal[r.image_id]
+    assert len(out) == len(before)
+    for r in out[::7]:
+        palette = np.array(palettes[r.image_id])
+        nearest_one = ((palette - before[r.image_id, r.x, r.y]) ** 2).sum(1).argmin()
+        assert (r.r, r.g, r.b) == tuple(palette[nearest_one])
+
+
+def test_equal_points_count_as_often_as_they_occur(spark):
+    pts = spark.createDataFrame([(1, 0.0, 3), (1, 4.0, 1), (2, 5.0, 1)], "g int, x double, n int")
+    cs = spark.createDataFrame([(1, 0, 1.0), (2, 0, 0.0), (2, 1, 5.5)], "g int, cluster int, x double")
+    got = sorted(tuple(r) for r in kmeans(pts, cs, ["g"], ["x"], count="n").collect())
+    assert got == [(1, 0, 1.0), (2, 0, 0.0), (2, 1, 5.0)]
+    assert kmeans(pts, cs.limit(0), ["g"], ["x"]).count() == 0
 
 
 def test_pixels_match_sql(spark):
