@@ -19,14 +19,14 @@ from quarry.sources import sinks
 MODULES = {
     **{n: "quarry.plans.text_stats" for n in [
         "line_tokens", "word_count", "line_bigrams", "distinct_bigram_count", "top_ten_bigrams",
-        "next_word_probability", "approx_distinct_bigram_count", "approx_top_bigrams"]},
+        "next_word_probability", "approx_distinct_bigram_count", "approx_top_bigrams", "book_distinctive_words", "next_word_unseen_books"]},
     **{n: "quarry.plans.films" for n in [
         "movie_genres", "current_ratings", "ratings_load_order", "enrich_ratings", "genre_profile", "genre_affinity",
         "rating_block_folds", "rating_user_holdout", "rating_prompt_films", "personal_ratings_validate",
-        "new_ratings_merge", "audience_segments"]},
+        "new_ratings_merge", "audience_segments", "segment_reports", "rating_user_holdout_capped"]},
     **{n: "quarry.streaming.jobs" for n in ["word_count_stream", "ratings_stream_upsert", "genre_profile_stream"]},
     **{n: "quarry.plans.recommend" for n in [
-        "als_iteration_sweep", "als_rank_sweep", "als_validation_accuracy", "recommend_unseen_titles"]},
+        "als_iteration_sweep", "als_rank_sweep", "als_validation_accuracy", "recommend_unseen_titles", "similar_films"]},
     **{n: "quarry.plans.census" for n in [
         "census_value_counts", "census_histograms", "census_approx_quantiles", "census_holdout_split",
         "census_clean_encode", "census_standardize"]},
@@ -39,9 +39,12 @@ MODULES = {
     **{n: "quarry.plans.access_profile" for n in [
         "access_class_balance", "access_value_counts", "access_histograms", "access_pair_density",
         "access_correlations", "access_one_hot", "access_cross_features", "access_approx_distinct_codes",
-        "access_stratified_folds", "model_roc_curve", "model_roc_auc", "access_rank_blend"]},
+        "access_stratified_folds", "model_roc_curve", "model_roc_auc", "access_rank_blend",
+        "access_crossed_value_counts", "access_blend_weights"]},
     **{n: "quarry.plans.access_models" for n in [
-        "access_logistic_starter", "access_boosted_predictions", "access_forest_predictions", "access_ensemble",
+        "access_boosted_predictions", "access_forest_predictions", "access_ensemble"]},
+    **{n: "quarry.plans.access_search" for n in [
+        "access_logistic_starter", "access_forward_selection", "access_crossed_logistic", "access_boosted_search",
         "access_forest_grid_search", "access_svm_search", "access_cross_validated_auc", "access_feature_importance"]},
     **{n: "quarry.plans.images" for n in ["image_pixels", "palette_extraction", "palette_compression"]},
 }

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators import profiling, scoring
 from quarry.operators.ordering import row_index
+from quarry.session import work_path
+from quarry.sources.sinks import write_scores
 from quarry.sources.tables import ACCESS_CODES, ACCESS_FEATURES, read_table
 
 DENSITY_COLUMNS = ["resource", "mgr_id", "role_rollup_1", "role_rollup_2"]
@@ -88,12 +90,18 @@ def cross_columns(cols: list[str], degrees=(2, 3)) -> list[tuple[str, ...]]:
     return [combo for d in degrees for combo in combinations(cols, d)]
 
 
-def crossed(rows: DataFrame, cols: list[str], degrees=(2, 3)) -> DataFrame:
-    """request_id, degree, combo, value: one category per column combination ('a+b', 'code:code')."""
+def crossed(rows: DataFrame, cols: list[str], degrees=(2, 3), keep: str = "request_id") -> DataFrame:
+    """``keep``, degree, combo, value: one category per column combination ('a+b', 'code:code')."""
     cells = F.array(*[F.struct(F.lit(len(c)).alias("degree"), F.lit("+".join(c)).alias("combo"),
                                F.concat_ws(":", *[F.col(x).cast("string") for x in c]).alias("value"))
                       for c in cross_columns(cols, degrees)])
-    return rows.select("request_id", F.inline(cells))
+    return rows.select(keep, F.inline(cells))
+
+
+def access_crossed_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often every crossed category occurs, over all and over labelled requests: the size of a crossed encoding."""
+    cells = crossed(access_log(spark, data_dir), ACCESS_FEATURES, keep="action")
+    return cells.groupBy("degree", "combo", "value").agg(F.count("*").alias("n"), F.count("action").alias("n_labelled"))
 
 
 def access_cross_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,3 +151,36 @@ def pending_scores(spark, data_dir) -> DataFrame:
 def access_rank_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-average blend of the three models' scores for pending requests, scaled to [0, 1]."""
     return scoring.rank_average(pending_scores(spark, data_dir))
+
+
+# ---------------------------------------------------------------- weighted blends
+
+MODELS = ["logistic", "boosted", "forest"]
+BLENDS = [(a, b, 100 - a - b) for a in range(0, 101, 10) for b in range(0, 101 - a, 10)]
+
+
+def blended(scores: DataFrame, blends: list[tuple[int, int, int]]) -> DataFrame:
+    """request_id, one column of whole percents per model, score: the weighted mean of the three models, for requests that all of them score."""
+    wide = scores.groupBy("request_id").agg(*[F.max(F.when(F.col("model") == m, F.col("score"))).alias(m) for m in MODELS]).dropna()
+    weights = F.array(*[F.struct(*[F.lit(w).alias(f"{m}_pct") for m, w in zip(MODELS, blend)]) for blend in blends])
+    each = wide.select("*", F.inline(weights))
+    mean = sum((F.col(f"{m}_pct") * F.col(m) for m in MODELS), F.lit(0.0)) / 100
+    return each.select("request_id", *[f"{m}_pct" for m in MODELS], F.round(mean, 9).alias("score"))
+
+
+def blend_weights(scores: DataFrame, requests: DataFrame, path: str | None = None) -> DataFrame:
+    """AUC of every weighting on labelled requests, all in one grouped pass; pending requests are scored with the best and written to ``path``."""
+    spark, percents = scores.sparkSession, [f"{m}_pct" for m in MODELS]
+    judged = blended(scores, BLENDS).join(requests.where("action is not null").select("request_id", F.col("action").alias("label")), "request_id")
+    aucs = {tuple(r[c] for c in percents): r["auc"] for r in scoring.roc_auc(judged, percents).collect()}
+    known = [b for b in BLENDS if aucs.get(b) is not None]
+    best = max(known, key=lambda b: (round(aucs[b], 9), b)) if known else None
+    if path and best:
+        pending = requests.where("action is null").select("request_id")
+        write_scores(blended(scores, [best]).join(pending, "request_id", "left_semi"), path, "Id", "Action")
+    return spark.createDataFrame([(*b, aucs.get(b), b == best) for b in BLENDS], "logistic_pct int, boosted_pct int, forest_pct int, auc double, best boolean")
+
+
+def access_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights with which the three models' scores are best averaged, in steps of ten percent."""
+    return blend_weights(read_table(spark, data_dir, "model_scores"), access_log(spark, data_dir), work_path(spark, "blend-scores"))

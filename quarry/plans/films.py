@@ -18,7 +18,7 @@ from quarry.functions.hashing import seeded_hash
 from quarry.operators.ordering import row_index
 from quarry.operators.ratings import (PAIR, flag_known_items, genre_grid, genre_list, latest_versions,
                                       validate_answers)
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, work_path
 from quarry.sources.tables import read_table
 
 LOG_COLUMNS = ["user_id", "item_id", "rating", "ts", "seq"]
@@ -161,6 +161,27 @@ def rating_user_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_holdout(_ratings(spark, data_dir))
 
 
+def numbered_holdout(ratings: DataFrame, variants=(("ua", 1, 10), ("ub", 11, 20))) -> DataFrame:
+    """variant, split, test_no, row: as ``user_holdout``, with each variant's test rows numbered in load order over all viewers.
+
+    The rows up to a number are the test set that a limit of as many rows would leave.
+    """
+    checkpoint_root(ratings.sparkSession)
+    positioned, found = user_positions(ratings).checkpoint(), None
+    for variant, start, stop in variants:
+        held = F.col("r").between(start, stop)
+        test = row_index(positioned.where(held), ["seq", "_uid"], start=1, name="test_no").withColumn("split", F.lit("test"))
+        base = positioned.where(~held).withColumn("test_no", F.lit(None).cast("long")).withColumn("split", F.lit("base"))
+        part = test.unionByName(base).select(F.lit(variant).alias("variant"), "split", "test_no", *LOG_COLUMNS)
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
+def rating_user_holdout_capped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per viewer, ratings 1 to 10 (ua) or 11 to 20 (ub) in load order as test sets, numbered so that any limit can be read off."""
+    return numbered_holdout(_ratings(spark, data_dir))
+
+
 # ---------------------------------------------------------------- new users
 
 def prompt_films(movies: DataFrame, n: int = 10, seed: int = 0) -> DataFrame:
@@ -242,3 +263,24 @@ def audience_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewers clustered per genre by age and mean rating of that genre; centre, size and age histogram."""
     points = genre_affinity(spark, data_dir).select("user_id", "genre", "age", F.col("mean_rating").alias("rating"))
     return segments(points)
+
+
+def report_texts(found: DataFrame, genres: DataFrame) -> DataFrame:
+    """genre, name, n_segments, n_users, report: one text per genre on its segments, by ascending age of their centres."""
+    ages = F.array_join(F.transform(F.array_sort(F.map_entries("ages")), lambda a: F.concat_ws(": ", a["key"].cast("string"), a["value"].cast("string"))), ", ")
+    text = F.format_string("Total users under centroid [%d, %.6f, %d]: %d\nAll ages represented: {%s}\nOn average, these users rated this genre %.6f/5 stars.\n\n",
+                           "age", "rating", "cluster", "n_users", ages, "rating")
+    lines = F.array_sort(F.collect_list(F.struct("age", "cluster", text.alias("text"))))
+    per_genre = found.groupBy("genre").agg(F.count("*").cast("int").alias("n_segments"), F.sum("n_users").alias("n_users"),
+                                           F.array_join(F.transform(lines, lambda s: s["text"]), "").alias("report"))
+    return per_genre.join(genres, "genre").select("genre", "name", "n_segments", "n_users", "report")
+
+
+def segment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One text report per genre with each audience segment's centre, size and ages; each is also written as a text file of its own."""
+    checkpoint_root(spark)
+    reports = report_texts(audience_segments(spark, data_dir), read_table(spark, data_dir, "genres")).checkpoint()
+    # The writer ends each file with a line feed of its own.
+    texts = reports.select("genre", F.expr("left(report, length(report) - 1)").alias("report")).repartition("genre")
+    texts.write.partitionBy("genre").text(work_path(spark, "segment-reports"))
+    return reports

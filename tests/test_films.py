@@ -6,7 +6,7 @@ from tests.conftest import assert_same_rows, duck, sf_dir
 
 JOBS = ["movie_genres", "current_ratings", "ratings_load_order", "enrich_ratings", "genre_profile",
         "genre_affinity", "rating_block_folds", "rating_user_holdout", "rating_prompt_films",
-        "personal_ratings_validate", "new_ratings_merge"]
+        "personal_ratings_validate", "new_ratings_merge", "rating_user_holdout_capped"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

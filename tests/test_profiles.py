@@ -7,7 +7,8 @@ from tests.conftest import assert_same_rows, duck, sf_dir
 
 ACCESS = ["access_class_balance", "access_value_counts", "access_histograms", "access_pair_density",
           "access_correlations", "access_one_hot", "access_cross_features", "access_approx_distinct_codes",
-          "access_stratified_folds", "model_roc_curve", "model_roc_auc", "access_rank_blend"]
+          "access_stratified_folds", "model_roc_curve", "model_roc_auc", "access_rank_blend",
+          "access_crossed_value_counts", "access_blend_weights"]
 CENSUS = ["census_value_counts", "census_histograms", "census_holdout_split", "census_clean_encode",
           "census_standardize"]
 
