@@ -31,7 +31,7 @@ MODULES = {
         "census_value_counts", "census_histograms", "census_approx_quantiles", "census_holdout_split",
         "census_clean_encode", "census_standardize"]},
     **{n: "quarry.plans.census_models" for n in [
-        "census_split_size_sweep", "census_svm_sweep", "census_svm_final", "census_svm_calibrated",
+        "census_split_size_sweep", "census_svm_sweep", "census_svm_final", "census_saved_model_scoring", "census_svm_calibrated",
         "census_adaboost_sweep", "census_adaboost_final"]},
     **{n: "quarry.plans.spectra" for n in [
         "spectra_labelled", "spectra_tree_sweep", "spectra_forest_sweep", "spectra_final_models",

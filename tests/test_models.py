@@ -120,3 +120,15 @@ def test_spectra_pairing_and_width(spark):
     good = spark.createDataFrame([(1, "train", 1, "1 2 ")], "spectrum_id long, set string, position int, line string")
     with pytest.raises(Exception):
         spectra.pair_labels(spectra.parse_lines(good, width=2), labels).collect()
+
+
+def test_saved_classifier_gives_the_same_margins(spark):
+    path = tempfile.mkdtemp(prefix="census-svm-")
+    raw = read_table(spark, sf_dir("sf0.001"), "census")
+    rows, model = census_models.fit_and_save(spark, raw, path)
+    before = {r.record_id: r.margin for r in model.transform(rows.where("split = 'test'")).collect()}
+    after = census_models.saved_model_scores(spark, raw.where("file = 'test'"), path).collect()
+    assert len(after) == len(before) > 10
+    assert all(abs(r.margin - before[r.record_id]) < 1e-9 and r.prediction == (r.margin > 0) for r in after)
+    few = raw.where("file = 'test'").limit(3)
+    assert all(abs(r.margin - before[r.record_id]) < 1e-9 for r in census_models.saved_model_scores(spark, few, path).collect())
