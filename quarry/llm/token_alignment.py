@@ -28,8 +28,10 @@ from quarry.llm.byte_bpe import byte_characters
 from quarry.llm.tables import map_texts, read_table, saved
 
 #: Characters of text that a task aligns at a time, and distinct pieces that it remembers; both bound what it holds.
-CHARACTERS_AT_ONCE = 4_000_000
-MAX_KNOWN = 200_000
+CHARACTERS_AT_ONCE = 2_000_000
+MAX_KNOWN = 450_000
+#: New pieces that are encoded at a time.
+PIECES_AT_ONCE = 10_000
 #: Distinct pairs that a task counts before it passes their counts on.
 PAIRS_AT_ONCE = 500_000
 
@@ -57,7 +59,8 @@ class Vocabularies:
         self.a = Tokenizer.from_str(serialized)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        letters = {c: b for b, c in enumerate(byte_characters())}
+        self.letters = dict(enumerate(byte_characters()))
+        letters = {c: b for b, c in self.letters.items()}
         words = self.a.get_vocab()
         self.bytes_a = [b""] * (max(words.values()) + 1)
         for word, n in words.items():
@@ -69,7 +72,12 @@ class Vocabularies:
 
     def encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of each piece. B adds a space before every text; a line break after it keeps that space apart."""
-        a = [e.ids for e in self.a.encode_batch_fast(pieces, add_special_tokens=False)]
+        tokenize, letters = self.a.model.tokenize, self.letters
+        # A space and letters are never split before the merges, so the merges alone give their ids.
+        a = [[t.id for t in tokenize(p.encode().decode("latin-1").translate(letters))] if p[1:].isalpha() and p[0] == " " else None for p in pieces]
+        others = [n for n, ids in enumerate(a) if ids is None]
+        for n, e in zip(others, self.a.encode_batch_fast([pieces[n] for n in others], add_special_tokens=False)):
+            a[n] = e.ids
         if self.by_words:
             return a, [ids[2:] for ids in self.b.encode(["\n" + p for p in pieces], num_threads=1)]
         return a, self.b.encode([p[1:] for p in pieces], num_threads=1)
@@ -105,11 +113,17 @@ class Pieces:
         self.sound, self.pairs, self.starts = np.zeros(0, bool), np.zeros(0, np.int64), np.zeros(1, np.int64)
         self.texts: list[str] = []
 
+    @staticmethod
+    def _spelled(lists: list[list[int]], table: list[bytes], pieces: list[str]) -> np.ndarray:
+        """Whether the tokens of each piece spell it."""
+        spell = lambda ids: b"".join(map(table.__getitem__, ids))
+        return np.fromiter((spell(ids) == p.encode() for ids, p in zip(lists, pieces)), bool, len(pieces))
+
     def learn(self, pieces: list[str]) -> None:
         a, b = self.words.encode(pieces)
-        spelled = lambda ids, table: b"".join([table[n] for n in ids])
-        sound = np.array([spelled(x, self.words.bytes_a) == spelled(y, self.words.bytes_b) == p.encode() for x, y, p in zip(a, b, pieces)])
-        a, b = ([ids if good else [] for ids, good in zip(lists, sound)] for lists in (a, b))
+        sound = self._spelled(a, self.words.bytes_a, pieces) & self._spelled(b, self.words.bytes_b, pieces)
+        if not sound.all():
+            a, b = ([ids if good else [] for ids, good in zip(lists, sound)] for lists in (a, b))
         a, b = _tokens(a, self.sizes_a), _tokens(b, self.sizes_b)
 
         cuts = a.select(["piece", "end"]).join(b.select(["piece", "end"]), ["piece", "end"], join_type="inner", use_threads=False)
@@ -154,8 +168,9 @@ class Aligner:
         distinct = set().union(*cut)
         if len(self.pieces.known) + len(distinct) > MAX_KNOWN:
             self.pieces.clear()
-        if new := list(distinct.difference(self.pieces.known)):
-            self.pieces.learn(new)
+        new = list(distinct.difference(self.pieces.known))
+        for start in range(0, len(new), PIECES_AT_ONCE):
+            self.pieces.learn(new[start:start + PIECES_AT_ONCE])
         number = self.pieces.known.__getitem__
         numbers = [np.fromiter(map(number, parts), np.int64, len(parts)) for parts in cut]
         # A text with a piece that either tokenizer changes has no tokens.
