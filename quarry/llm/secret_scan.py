@@ -33,11 +33,12 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]+", 0, 24),
 )
-#: Optional rules for other well-known credential formats.
+#: Other well-known credential formats. A private key reaches to its last line, if the text has one.
 MORE_RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[\s\S]*?-----END [A-Z ]*PRIVATE KEY-----)?", 0, 1),
 )
+ALL_RULES = RULES + MORE_RULES
 MASK = "[secret]"
 _MOST_STRINGS = 64
 
@@ -129,7 +130,7 @@ def spans_of(text: Column, rule: Rule, rank: int) -> Column:
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 rules: tuple[Rule, ...] = RULES) -> DataFrame:
+                 rules: tuple[Rule, ...] = ALL_RULES) -> DataFrame:
     """(id, spans) for every text with secrets; spans are (start, rank, end, kind), sorted.
 
     Ends are exclusive, positions count code points. Null and empty texts have no secrets.
@@ -157,7 +158,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .withColumnRenamed("id", id_col)
 
 
-def mask_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES,
+def mask_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = ALL_RULES,
                  mask: str = MASK) -> DataFrame:
     """``docs`` with every secret replaced by ``mask``; all rows and columns stay, other texts unchanged.
 
@@ -186,13 +187,12 @@ def _of_kind(kind: str):
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document the number of secrets of each kind, their positions as text, and a digest of those."""
-    docs = read_table(spark, data_dir, "documents")
+    """Per document the number of secrets of each basic kind, a digest of their positions, and the positions of all secrets as text."""
+    docs, basic = read_table(spark, data_dir, "documents"), [r.kind for r in RULES]
     found = find_secrets(docs)
-    counts = [F.size(F.filter("spans", _of_kind(r.kind))).cast("long").alias(f"n_{r.kind}")
-              for r in RULES]
-    listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    found = found.select("doc_id", *counts, listed.alias("spans"))
-    zero = {f"n_{r.kind}": 0 for r in RULES} | {"spans": ""}
+    counts = [F.size(F.filter("spans", _of_kind(kind))).cast("long").alias(f"n_{kind}") for kind in basic]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    found = found.select("doc_id", *counts, listed(F.filter("spans", lambda s: s["kind"].isin(basic))).alias("base"), listed("spans").alias("spans"))
+    zero = {f"n_{kind}": 0 for kind in basic} | {"base": "", "spans": ""}
     return (docs.select("doc_id").join(found, "doc_id", "left").fillna(zero)
-            .select("doc_id", *[f"n_{r.kind}" for r in RULES], F.sha2("spans", 256).alias("base_sha256"), "spans"))
+            .select("doc_id", *[f"n_{kind}" for kind in basic], F.sha2("base", 256).alias("base_sha256"), "spans"))
