@@ -20,6 +20,21 @@ _POSITION_BITS = 33
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
 
+#: Tables of one row per group are sent to every task up to this many groups.
+MOST_SENT_GROUPS = 100_000
+
+
+def per_group(facts: DataFrame) -> DataFrame:
+    """``facts``, one row per group, computed once and ready to be joined to the rows of the groups.
+
+    Few groups are broadcast, so a group holding a third of all rows stays spread over its tasks; for many groups the
+    planner chooses.
+    """
+    checkpoint_root(facts.sparkSession)
+    held = facts.checkpoint()
+    return F.broadcast(held) if held.limit(MOST_SENT_GROUPS + 1).count() <= MOST_SENT_GROUPS else held
+
+
 def _cols(cols) -> list[Column]:
     return [c if isinstance(c, Column) else F.col(c) for c in cols]
 
@@ -74,7 +89,7 @@ def group_positions(df: DataFrame, group, order, name: str = "pos", start: int =
     """
     group_cols = [g if isinstance(g, str) else g for g in group]
     indexed = row_index(df, [*group_cols, *order], start=0, name="_g")
-    first = indexed.groupBy(*group_cols).agg(F.min("_g").alias("_first"))
+    first = per_group(indexed.groupBy(*group_cols).agg(F.min("_g").alias("_first")))
     return indexed.join(first, group_cols).select(
         *df.columns, (F.col("_g") - F.col("_first") + F.lit(start)).alias(name))
 
@@ -132,8 +147,8 @@ def running_sums(df: DataFrame, group: list[str], order, values: list[str], suff
     if not group:
         return glob.select(*df.columns, *[F.col(f"_glob_{v}").alias(f"{v}{suffix}") for v in values])
     first_key = F.struct("_pid", "_seqno")
-    base = glob.groupBy(*group).agg(*[
+    base = per_group(glob.groupBy(*group).agg(*[
         F.min_by(F.col(f"_glob_{v}") - F.coalesce(F.col(v).cast("double"), F.lit(0.0)), first_key).alias(f"_base_{v}")
-        for v in values])
+        for v in values]))
     return glob.join(base, group).select(
         *df.columns, *[(F.col(f"_glob_{v}") - F.col(f"_base_{v}")).alias(f"{v}{suffix}") for v in values])
