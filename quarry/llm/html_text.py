@@ -15,8 +15,8 @@ as boilerplate do not count either, unless most of the page's sentences are insi
 
 from __future__ import annotations
 
-import os
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -50,27 +50,37 @@ TEASER_SHARE = 0.05
 
 
 class Blocks(HTMLParser):
-    """Collects (path, text) of every run of text between block-level tags, in page order.
+    """Collects (element, text) of every run of text between block-level tags, in page order.
 
-    A path lists the open elements as (tag, whether it looks like boilerplate, running number).
+    Elements are numbered as they open, the page itself being 0, so those inside an element follow it without a gap. What
+    holds for an element and all inside it is noted once, when it opens: a page may nest as deep as it is long.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []
-        self.count = 0
+        self.tags, self.parents, self.marked, self.unread = [""], [0], [False], [False]
+        #: Outermost element of each kind around an element, itself included, and the innermost container; 0 for none.
+        self.around = {tag: [0] for tag in ARTICLES} | {"either": [0], "container": [0]}
+        #: Elements with equal tags on the way from the page to them share a path.
+        self.paths, self.known = [0], {}
+        self.open, self.open_tags = [0], Counter()
         self.parts: list[str] = []
-        self.found: list[tuple[tuple, str]] = []
+        self.found: list[tuple[int, str]] = []
 
     def flush(self):
         text = " ".join("".join(self.parts).split())
         self.parts = []
-        if text and not any(tag in UNREAD for tag, _, _ in self.open):
-            self.found.append((tuple(self.open), text))
+        if text and not self.unread[self.open[-1]]:
+            self.found.append((self.open[-1], text))
 
     def handle_data(self, data):
         self.parts.append(data)
 
+    def _close(self) -> str:
+        tag = self.tags[self.open.pop()]
+        self.open_tags[tag] -= 1
+        return tag
+
     def handle_starttag(self, tag, attrs):
         if tag in INLINE:
             if tag == "br":
@@ -78,73 +88,88 @@ class Blocks(HTMLParser):
             return
         self.flush()
         ends = ENDS.get(tag, {"p"})
-        while self.open and self.open[-1][0] in ends:
-            self.open.pop()
+        while self.tags[self.open[-1]] in ends:
+            self._close()
         if tag not in VOID:
-            self.count += 1
             marked = any(k in ("class", "id", "role") and v and MARKS.search(v) for k, v in attrs)
-            self.open.append((tag, tag in SKIPPED or marked and tag not in ("html", "body", "article", "main"), self.count))
+            number, parent = len(self.tags), self.open[-1]
+            self.tags.append(tag)
+            self.parents.append(parent)
+            self.marked.append(tag in SKIPPED or marked and tag not in ("html", "body", "article", "main"))
+            self.unread.append(self.unread[parent] or tag in UNREAD)
+            for name in ARTICLES:
+                self.around[name].append(self.around[name][parent] or number * (tag == name))
+            self.around["either"].append(self.around["either"][parent] or number * (tag in ARTICLES))
+            self.around["container"].append(number if tag in CONTAINERS else self.around["container"][parent])
+            self.paths.append(self.known.setdefault((self.paths[parent], tag), len(self.known) + 1))
+            self.open.append(number)
+            self.open_tags[tag] += 1
 
     def handle_endtag(self, tag):
         if tag in INLINE or tag in VOID:
             return
         self.flush()
-        if any(t == tag for t, _, _ in self.open):
-            while self.open.pop()[0] != tag:
+        if self.open_tags[tag]:
+            while self._close() != tag:
                 pass
 
 
-def _within(path: tuple, tags: tuple[str, ...]) -> bool:
-    return any(tag in tags for tag, _, _ in path)
-
-
-def _without_boilerplate(found: list[tuple[tuple, str]]) -> list[tuple[tuple, str]]:
-    """Leaves out text in elements that look like boilerplate, but for those with most of the sentences.
+def _boilerplate(page: Blocks, element: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Which texts are in elements that look like boilerplate, but for elements with most of the sentences.
 
-    Sentences are looked for in ``article`` elements, else in ``main``, else everywhere but in
-    elements that are beside the article by definition.
+    Sentences, whose lengths are the ``weights``, are looked for in ``article`` elements, else in ``main``, else everywhere
+    but in elements that are beside the article by definition.
     """
-    weights = [len(text) if SENTENCE.search(text) else 0 for _, text in found]
-    for tag in ("article", "main"):
-        inside = [w * _within(path, (tag,)) for w, (path, _) in zip(weights, found)]
-        if sum(inside) > TEASER_SHARE * sum(weights):
-            weights = inside
+    everywhere = True
+    for tag in ARTICLES:
+        inside = weights * (np.array(page.around[tag])[element] > 0)
+        if inside.sum() > TEASER_SHARE * weights.sum():
+            weights, everywhere = inside, False
             break
-    else:
-        tag = None
-    held: dict[int, int] = {}
-    for weight, (path, _) in zip(weights, found):
-        for name, marked, number in path:
-            if marked:
-                held[number] = held.get(number, 0) + weight * (tag is not None or name not in ASIDE)
-    silent = {number for number, weight in held.items() if 2 * weight <= sum(weights)}
-    return [(path, text) for path, text in found if not any(number in silent for _, _, number in path)]
-
-
-def _container(path: tuple, article: bool) -> tuple:
-    places = [i for i, (tag, _, _) in enumerate(path) if tag in (ARTICLES if article else CONTAINERS)]
-    return path[:(places[0 if article else -1] if places else -1) + 1]
+    held = np.bincount(element, weights, len(page.tags)).tolist()
+    for number in range(len(held) - 1, 0, -1):
+        held[page.parents[number]] += held[number]
+    silent = [False]
+    for number in range(1, len(held)):
+        weight = 0 if everywhere and page.tags[number] in ASIDE else held[number]
+        silent.append(silent[page.parents[number]] or page.marked[number] and 2 * weight <= weights.sum())
+    return np.array(silent)[element]
+
+
+def _common(page: Blocks, numbers: np.ndarray) -> tuple[int, int]:
+    """The innermost element around all the numbered ones, and the last element inside it."""
+    low, high = int(numbers.min()), int(numbers.max())
+    while low != high:
+        low, high = min(low, page.parents[high]), max(low, page.parents[high])
+    end = len(page.tags) - 1
+    if low:
+        end = low
+        while end + 1 < len(page.tags) and page.parents[end + 1] >= low:
+            end += 1
+    return low, end
 
 
 def main_text(html: str | None) -> str:
     """The content blocks of a page in page order, one per line; empty for null or when there is none."""
-    parser = Blocks()
-    parser.feed(html or "")
-    parser.close()
-    parser.flush()
-    found = _without_boilerplate(parser.found)
-    inside = [(path, text) for path, text in found if _within(path, ARTICLES)]
-    article = sum(len(t) for _, t in inside) > TEASER_SHARE * sum(len(t) for _, t in found)
-    if article:
-        found = inside
-    if not found:
+    page = Blocks()
+    page.feed(html or "")
+    page.close()
+    page.flush()
+    if not page.found:
         return ""
-    paths, texts = zip(*found)
-    containers = [_container(path, article) for path in paths]
-    number = np.array([c[-1][2] if c else 0 for c in containers])
+    element, texts = np.array([e for e, _ in page.found]), np.array([t for _, t in page.found], dtype=object)
     lengths = np.array([len(t) for t in texts], dtype=float)
+    sentence = np.array([bool(SENTENCE.search(t)) for t in texts])
+    use = ~_boilerplate(page, element, lengths * sentence)
+    inside = use & (np.array(page.around["either"])[element] > 0)
+    article = lengths[inside].sum() > TEASER_SHARE * lengths[use].sum()
+    use = inside if article else use
+    if not use.any():
+        return ""
+    element, texts, lengths, sentence = element[use], texts[use], lengths[use], sentence[use]
+    number = np.array(page.around["either" if article else "container"])[element]
     signs = np.array([1 + sum(map(t.count, ".,;:!?")) for t in texts], dtype=float)
-    _, at = np.unique([f"{n} {' '.join(tag for tag, _, _ in path)}" for n, path in zip(number, paths)], return_inverse=True)
+    _, at = np.unique(number * (len(page.known) + 1) + np.array(page.paths)[element], return_inverse=True)
     nodes, same = np.bincount(at), number[1:] == number[:-1]
 
     def smooth(totals):
@@ -156,13 +181,12 @@ def main_text(html: str | None) -> str:
     score = (np.bincount(of, ratio * lengths) / np.bincount(of, lengths))[of]
     chosen = score >= LEAST_SHARE * score.max()
     if not article:
-        around = os.path.commonprefix([c[:-1] for c, keep in zip(containers, chosen) if keep])
-        within = [path[:len(around)] == tuple(around) for path in paths]
-        sentences = {n for n, text, near in zip(number, texts, within) if near and SENTENCE.search(text)}
-        chosen |= np.isin(number, list(sentences))
+        first, last = _common(page, np.array(page.parents)[number[chosen]])
+        within = (element >= first) & (element <= last)
+        chosen |= np.isin(number, number[within & sentence])
         for i in range(len(texts) - 2, -1, -1):
-            chosen[i] |= chosen[i + 1] and within[i] and paths[i][-1:] != () and paths[i][-1][0] in HEADINGS
-    return "\n".join(t for t, keep in zip(texts, chosen) if keep)
+            chosen[i] |= chosen[i + 1] and within[i] and page.tags[element[i]] in HEADINGS
+    return "\n".join(texts[chosen])
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", keep: tuple[str, ...] = ("url",)) -> DataFrame:

@@ -2,6 +2,7 @@
 import gzip
 import hashlib
 import io
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -70,6 +71,15 @@ def test_long_comments_are_no_article():
     assert html_text.main_text(f"<main><article><p>{'The article itself. ' * 30}</p></article>{comments}</main>") == ("The article itself. " * 30).strip()
 
 
+@pytest.mark.parametrize("page,length", [("<div>word " * 20_000, 99_999), ("<div>" * 20_000 + "deep", 4), ("<div>a" * 9000 + "</span></p></b></table>" * 9000, 17_999)])
+def test_memory_follows_the_length_of_malformed_pages(page, length):
+    tracemalloc.start()
+    assert len(html_text.main_text(page)) == length
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 50e6
+
+
 def test_pages_without_content(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<nav>Home</nav>"), (4, "u", "<p"), (5, "u", "plain"), (6, None, "<div>" * 3000 + "deep")]
     found = {r.page_id: r for r in html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
