@@ -23,14 +23,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_texts(df: DataFrame, function, schema: str) -> DataFrame:
-    """``df.mapInArrow`` with at most 1,000 rows a batch, so that batches of whole texts stay small on both sides.
+def small_batches(spark: SparkSession) -> None:
+    """At most 1,000 rows a batch from now on, so that batches of whole texts stay small on both sides.
 
     Spark reads the batch size when a job starts, so the session keeps it; a lower one is left alone.
     """
-    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(conf.get(name)) <= TEXT_ROWS:
-        conf.set(name, str(TEXT_ROWS))
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= TEXT_ROWS:
+        spark.conf.set(name, str(TEXT_ROWS))
+
+
+def map_texts(df: DataFrame, function, schema: str) -> DataFrame:
+    """``df.mapInArrow`` in small batches."""
+    small_batches(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import map_texts, read_table, rows_with_ids, rows_without_ids, saved
+from quarry.llm.tables import map_texts, read_table, rows_with_ids, saved, small_batches
 from quarry.llm.wordhash import SIGNS, text_blocks, word_hashes
 
 FEATURE_BITS = 20
@@ -151,9 +151,17 @@ def score_toxicity(docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id",
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the texts that the model finds toxic; all columns stay, and so do rows with a null id."""
-    scored = score_toxicity(docs, fit_toxicity(docs, labels, id_col, text_col), id_col, text_col)
-    return rows_without_ids(docs, id_col, scored.where("toxic").select(id_col))
+    """``docs`` without the texts that the model finds toxic; every row is judged by itself, whatever its id, and all columns stay."""
+    model = fit_toxicity(docs, labels, id_col, text_col)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+
+    def toxic(texts: pa.Array) -> pa.Array:
+        weights, thresholds = shared.value
+        scores = np.array([weights[f].sum() for f in _features(texts, weights != 0)])
+        return pa.array(scores >= thresholds[0] if len(scores) else np.zeros(0, bool))
+
+    small_batches(docs.sparkSession)
+    return docs.where(~F.arrow_udf(toxic, "boolean")(docs[text_col].cast("string")))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
