@@ -42,7 +42,14 @@ def remove_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return rows_without_ids(docs, "doc_id", similar_groups(docs).where("doc_id <> component_id").select("doc_id"))
+    """Rows that share an id, or have none, are told apart by numbers of their own."""
+    key = "doc_id"
+    if docs.groupBy(key).count().where("doc_id is null or count > 1").limit(1).count():
+        key = "__row"
+        docs = saved(docs.withColumn(key, F.monotonically_increasing_id()), "rows")
+    groups = similar_groups(docs, key)
+    kept = rows_without_ids(docs, key, groups.where(groups[key] != groups["component_id"]).select(key))
+    return kept.drop("__row")
 
 
 def mask_secret_values(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
