@@ -6,7 +6,7 @@ back to bytes; a character whose bytes are split over tokens is whole again once
 
 Invented or rare words aside, texts repeat their pieces. The split pattern never joins what
 a single space separates, so each Arrow batch is cut at those spaces, and only pieces not met
-before in the task are given to the library.
+before in the task are given to the library, many words in one call.
 """
 
 from __future__ import annotations
@@ -25,7 +25,10 @@ from quarry.llm.tables import map_texts, read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts cut into pieces at a time, and pieces remembered per task; both bound what a task holds.
 ROWS_AT_ONCE = 250
-MAX_CACHED = 150_000
+MAX_CACHED = 400_000
+WORDS_AT_ONCE = 128
+#: What keeps a text from being cut at every space and line end: white space of other kinds, or two in a row.
+UNEVEN = [a + b for a in " \n" for b in " \n"] + [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 
 
 def byte_characters() -> list[str]:
@@ -72,31 +75,57 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(serialized)
         self.tokenizer.encode_special_tokens = True
+        self.merger = Tokenizer(self.tokenizer.model)
         self.plain: dict[str, bytes] = {}
         self.spaced: dict[str, bytes] = {}
-        self.irregular = re.compile(r"\s\s|[^\S \n]").search
         self.cut = re.compile(r"(?<=\S)(?= \S)").split
         self.word = re.compile(r"(\w+)([^\w\s]*)").fullmatch
         self.letters = {b: c for b, c in enumerate(byte_characters())}
         self.signs = {"": b""}
+        vocabulary = self.tokenizer.get_vocab()
+        space = self.letters[ord(" ")]
+        self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(space)]] = True
+        # Merges never cross the space between two words if no token has one after anything but white space.
+        no_break = "\u00a0".encode().decode("latin-1").translate(self.letters)
+        self.apart = not re.search(f"[^{space}\\n](?<!{no_break}){space}", "\n".join(vocabulary))
 
     def _match_ids(self, text: str) -> bytes:
         """Ids of one match of the split pattern."""
         found = self.tokenizer.model.tokenize(text.encode().decode("latin-1").translate(self.letters))
         return b"".join([t.id.to_bytes(4, "little") for t in found])
 
+    def _word_ids(self, words: list[str], before: str) -> list[bytes]:
+        """Ids of words of letters only, each after ``before``; words after a space are merged many at a time."""
+        if before != " " or not self.apart:
+            return [self._match_ids(before + word) for word in words]
+        found = []
+        for at in range(0, len(words), 64 * WORDS_AT_ONCE):
+            lines = [" " + " ".join(words[i:i + WORDS_AT_ONCE]) for i in range(at, min(at + 64 * WORDS_AT_ONCE, len(words)), WORDS_AT_ONCE)]
+            lines = [line.encode().decode("latin-1").translate(self.letters) for line in lines]
+            ids = np.concatenate([np.array(e.ids, dtype="<u4") for e in self.merger.encode_batch_fast(lines, add_special_tokens=False)])
+            starts, data = (4 * np.flatnonzero(self.opens[ids])).tolist(), ids.tobytes()
+            found += [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
+        return found
+
     def _ids(self, pieces: list[str], before: str) -> list[bytes]:
         """Ids of each piece after ``before``; a word, and signs after it, are known to be one match each."""
-        found, others = [], []
+        found, at, words, after, others = [b""] * len(pieces), [], [], [], []
         for n, piece in enumerate(pieces):
-            parts = self.word(piece)
-            if parts and parts[1].isalpha():
-                if parts[2] not in self.signs:
-                    self.signs[parts[2]] = self._match_ids(parts[2])
-                found.append(self._match_ids(before + parts[1]) + self.signs[parts[2]])
+            if piece.isalpha():
+                word, signs = piece, ""
+            elif (parts := self.word(piece)) and parts[1].isalpha():
+                word, signs = parts.groups()
+                if signs not in self.signs:
+                    self.signs[signs] = self._match_ids(signs)
             else:
-                found.append(b"")
                 others.append(n)
+                continue
+            at.append(n)
+            words.append(word)
+            after.append(self.signs[signs])
+        for n, ids, signs in zip(at, self._word_ids(words, before), after, strict=True):
+            found[n] = ids + signs
         encoded = self.tokenizer.encode_batch_fast([before + pieces[n] for n in others], add_special_tokens=False)
         for n, e in zip(others, encoded):
             found[n] = np.array(e.ids, dtype="<u4").tobytes()
@@ -111,7 +140,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # A text is a list of lines, a line its first piece and the pieces that follow a space.
-        texts = [[(None, self.cut(t))] if self.irregular(t) else [(w[0], w[1:]) for w in (line.split(" ") for line in t.split("\n"))]
+        texts = [[(None, self.cut(t))] if any(map(t.__contains__, UNEVEN)) else [(w[0], w[1:]) for w in (line.split(" ") for line in t.split("\n"))]
                  for t in texts]
         odd = [rest for t in texts for first, rest in t if first is None]
         self._learn(self.plain, {first for t in texts for first, _ in t if first is not None}.union(["\n"], *odd), "")

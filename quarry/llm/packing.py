@@ -4,15 +4,19 @@ Only the number of pieces of each length matters for a good packing, and there a
 many lengths as a sequence has tokens. The plan is therefore made once from that histogram, by
 bin completion: take the longest piece left, search the ways to fill the rest of its sequence,
 and repeat the best filling as often as the counts allow. Every step uses up some length, so
-the plan stays small however many documents there are. Pieces are then numbered within their
-length, and the number tells each one its sequence and place.
+the plan stays small however many documents there are. The last sequences are then planned anew
+by branching over all undominated fillings, as a poorer one now can save a sequence later. Pieces
+are numbered within their length, and the number tells each one its sequence and place.
 """
 
 from __future__ import annotations
 
 import os
+from collections import Counter
+from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +29,9 @@ CAPACITY = 1024
 END_OF_TEXT = 2
 #: Fillings tried for one piece before the best so far is taken.
 MAX_STEPS = 20_000
+#: Sequences at the end of the plan that are searched together, and steps of that search before the best so far is taken.
+LAST_SEQUENCES = 24
+LAST_STEPS = 200_000
 
 
 def fill(room: int, counts: dict[int, int]) -> list[int]:
@@ -55,19 +62,80 @@ def fill(room: int, counts: dict[int, int]) -> list[int]:
     return best
 
 
+def undominated(room: int, counts: dict[int, int], steps: Iterator[int]) -> Iterator[tuple[int, ...]]:
+    """Every filling of ``room`` in which no piece, and no free space, could give way to a longer piece left out.
+
+    Ends early when ``steps``, which several searches may share, are used up.
+    """
+    lengths = sorted((s for s, n in counts.items() if n and s <= room), reverse=True)
+    stack = [(0, room, ())]
+    while stack and next(steps, None) is not None:
+        i, free, chosen = stack.pop()
+        while i < len(lengths) and lengths[i] > free:
+            i += 1
+        if i < len(lengths):
+            stack.append((i + 1, free, chosen))
+            if chosen.count(lengths[i]) < counts[lengths[i]]:
+                stack.append((i, free - lengths[i], (*chosen, lengths[i])))
+        elif not any(t < s <= t + free for s in lengths if chosen.count(s) < counts[s] for t in (0, *chosen)):
+            yield chosen
+
+
+def fewest_sequences(pieces: Counter, capacity: int, known: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """Fillings for all ``pieces``, fewer than the ``known`` ones if the search finds such.
+
+    Depth-first: the longest piece left is packed with each undominated filling. A branch ends
+    when its waste leaves no room for a solution with fewer sequences than the best so far.
+    """
+    def branches(left: Counter) -> Iterator[tuple[int, ...]]:
+        longest = max(left)
+        return ((longest, *f) for f in undominated(capacity - longest, left - Counter([longest]), steps))
+
+    total = sum(s * n for s, n in pieces.items())
+    best, seen, steps = known, set(), iter(range(LAST_STEPS))
+    stack = [(branches(pieces), pieces, 0, [])] if pieces else []
+    while stack and (len(best) - 1) * capacity >= total:
+        fillings, counts, waste, before = stack[-1]
+        filling = next(fillings, None)
+        if filling is None:
+            stack.pop()
+            continue
+        left, packed, waste = counts - Counter(filling), [*before, filling], waste + capacity - sum(filling)
+        if not left:
+            best = min(best, packed, key=len)
+            continue
+        state = (len(packed), frozenset(left.items()))
+        if state not in seen and waste <= (len(best) - 1) * capacity - total:
+            seen.add(state)
+            stack.append((branches(left), left, waste, packed))
+    return best
+
+
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int]]:
     """(length, first, last, sequence, offset): pieces numbered first..last of a length go to consecutive sequences."""
-    counts, used, plan, sequence = dict(counts), dict.fromkeys(counts, 0), [], 0
+    counts, fillings = dict(counts), []
     while left := [s for s, n in counts.items() if n]:
         longest = max(left)
         rest = counts | {longest: counts[longest] - 1}
-        filling = [longest, *fill(capacity - longest, rest)]
+        filling = (longest, *fill(capacity - longest, rest))
         times = min(counts[s] // filling.count(s) for s in filling)
+        fillings.append((filling, times))
+        for s in filling:
+            counts[s] -= times
+    last = []
+    while fillings and len(last) < LAST_SEQUENCES:
+        filling, times = fillings.pop()
+        taken = min(times, LAST_SEQUENCES - len(last))
+        last += [filling] * taken
+        if taken < times:
+            fillings.append((filling, times - taken))
+    fillings += [(f, 1) for f in fewest_sequences(Counter(s for f in last for s in f), capacity, last)]
+    plan, used, sequence = [], Counter(), 0
+    for filling, times in fillings:
         offset = 0
         for s in filling:
             plan.append((s, used[s], used[s] + times - 1, sequence, offset))
             used[s] += times
-            counts[s] -= times
             offset += s
         sequence += times
     return plan
@@ -120,15 +188,29 @@ def _tokenizer(folder: str | None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
 
 
+def _recoded(pieces: DataFrame, old: str, new: str) -> DataFrame:
+    """``pieces`` with the integers in ``ids`` stored as another NumPy type."""
+    at = pieces.columns.index("ids")
+
+    def run(batches):
+        for batch in batches:
+            ids = [np.frombuffer(i, dtype=old).astype(new).tobytes() for i in batch.column(at).to_pylist()]
+            yield batch.set_column(at, "ids", pa.array(ids, pa.binary()))
+
+    return map_texts(pieces, run, pieces.schema)
+
+
 def packed_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Every piece of every text with its token ids (little-endian, four bytes each) and its place in a sequence.
 
     The pieces of one ``sequence_id``, joined in the order of ``offset``, are a training sequence.
+    The vocabulary has fewer than 2^16 tokens, so ids take two bytes while they are stored and shuffled.
     """
-    return pack(token_pieces(docs, _tokenizer(folder)), ["doc_id", "piece", F.crc32("ids")])
+    pieces = _recoded(token_pieces(docs, _tokenizer(folder)), "<u4", "<u2")
+    return _recoded(pack(pieces, ["doc_id", "piece", F.crc32("ids")]), "<u2", "<u4")
 
 
 def document_sequences(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Where every piece of every document goes in sequences of at most 1024 tokens, with a checksum of its token ids."""
-    return (packed_texts(read_table(spark, data_dir, "documents"), folder)
-            .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"))
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), _tokenizer(folder))
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), ["doc_id", "piece", "ids_crc32"])
