@@ -25,7 +25,7 @@ from quarry.llm.tables import map_texts, read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts cut into pieces at a time, and pieces remembered per task; both bound what a task holds.
 ROWS_AT_ONCE = 250
-MAX_CACHED = 400_000
+MAX_CACHED = 600_000
 WORDS_AT_ONCE = 128
 #: What keeps a text from being cut at every space and line end: white space of other kinds, or two in a row.
 UNEVEN = [a + b for a in " \n" for b in " \n"] + [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
@@ -108,35 +108,29 @@ class Encoder:
             found += [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
         return found
 
-    def _ids(self, pieces: list[str], before: str) -> list[bytes]:
-        """Ids of each piece after ``before``; a word, and signs after it, are known to be one match each."""
-        found, at, words, after, others = [b""] * len(pieces), [], [], [], []
-        for n, piece in enumerate(pieces):
-            if piece.isalpha():
-                word, signs = piece, ""
-            elif (parts := self.word(piece)) and parts[1].isalpha():
-                word, signs = parts.groups()
-                if signs not in self.signs:
-                    self.signs[signs] = self._match_ids(signs)
-            else:
-                others.append(n)
-                continue
-            at.append(n)
-            words.append(word)
-            after.append(self.signs[signs])
-        for n, ids, signs in zip(at, self._word_ids(words, before), after, strict=True):
-            found[n] = ids + signs
-        encoded = self.tokenizer.encode_batch_fast([before + pieces[n] for n in others], add_special_tokens=False)
-        for n, e in zip(others, encoded):
-            found[n] = np.array(e.ids, dtype="<u4").tobytes()
-        return found
-
     def _learn(self, known: dict[str, bytes], pieces: set[str], before: str) -> None:
+        """Add the ids of each piece after ``before``; a word, and signs after it, are known to be one match each."""
         if len(known) > MAX_CACHED:
             known.clear()
             self.signs = {"": b""}
-        new = list(pieces.difference(known))
-        known.update(zip(new, self._ids(new, before)))
+        new = pieces.difference(known)
+        words = list(filter(str.isalpha, new))
+        known.update(zip(words, self._word_ids(words, before), strict=True))
+        ended, others = [], []
+        for piece in new.difference(words):
+            parts = self.word(piece)
+            if parts and parts[1].isalpha():
+                ended.append((piece, *parts.groups()))
+            else:
+                others.append(piece)
+        stems = list({word for _, word, _ in ended}.difference(known))
+        stem_ids = dict(zip(stems, self._word_ids(stems, before), strict=True))
+        for piece, word, signs in ended:
+            if signs not in self.signs:
+                self.signs[signs] = self._match_ids(signs)
+            known[piece] = (known.get(word) or stem_ids[word]) + self.signs[signs]
+        encoded = self.tokenizer.encode_batch_fast([before + piece for piece in others], add_special_tokens=False)
+        known.update((piece, np.array(e.ids, dtype="<u4").tobytes()) for piece, e in zip(others, encoded, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # A text is a list of lines, a line its first piece and the pieces that follow a space.
