@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +35,13 @@ def small_batches(spark: SparkSession) -> None:
 
 
 def map_texts(df: DataFrame, function, schema: str) -> DataFrame:
-    """``df.mapInArrow`` in small batches."""
+    """``df.mapInArrow`` in small batches. Python workers outlive their tasks, so each task gives unused memory back at its end."""
+    def run(batches):
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     small_batches(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
