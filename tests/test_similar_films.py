@@ -1,5 +1,6 @@
 """Similar films and segment reports."""
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.operators import similarity
@@ -40,3 +41,12 @@ def test_reports_list_every_segment(spark):
             ages = ", ".join(f"{a}: {n}" for a, n in sorted(s.ages.items()))
             assert text.split("\n")[1] == f"All ages represented: {{{ages}}}"
             assert text.startswith(f"Total users under centroid [{s.age}, ") and text.split("\n")[0].endswith(f", {s.cluster}]: {s.n_users}")
+
+
+def test_ratings_go_only_where_their_person_rated_something_else():
+    """A hundred people who each know one block of items send every rating once, however many blocks there are."""
+    people = np.repeat(np.arange(100), 3)
+    ratings = pa.RecordBatch.from_arrays([pa.array(people), pa.array(people * 10 + np.tile([0, 4, 7], 100)), pa.array(np.full(300, 5))], ["user_id", "place", "rating"])
+    sent = [row for batch in similarity._packed_ratings(10, 100)([ratings]) for row in batch.to_pylist()]
+    assert sum(row["ahead"] for row in sent) == sum(len(row["column"]) // 2 for row in sent) == 300
+    assert {(row["low"], row["high"]) for row in sent} == {(b, b) for b in range(100)}
