@@ -17,6 +17,7 @@ result) reach the driver.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,16 +33,25 @@ def bin_edges(train: DataFrame, features: list[str], max_bins: int = 64, rel_err
 
 
 class BinnedRows:
-    """Training rows reduced to a label and one bin number per feature, persisted once."""
+    """Training rows reduced to a label and one bin number per feature, packed and persisted once.
+
+    A persisted row holds a batch of training rows: one small number each for the label (0 or 1) and for every bin.
+    """
 
     def __init__(self, df: DataFrame, features: list[str], edges: dict[str, list[float]], label: str = "label"):
         self.features, self.edges = features, edges
+        self.kind = kind = np.min_scalar_type(max(self.n_bins(f) for f in features)).str
         splits = [[-float("inf"), *edges[f], float("inf")] for f in features]
         bucket = Bucketizer(splitsArray=splits, inputCols=features, outputCols=[f"_b_{f}" for f in features],
                             handleInvalid="keep")
-        self.df = bucket.transform(df).select(
-            (F.col(label).cast("int") * 2 - 1).alias("_y"),
-            *[F.col(f"_b_{f}").cast("int").alias(f"_b_{f}") for f in features]).persist()
+        binned = bucket.transform(df).select(F.col(label).cast("int").alias("_y"), *[F.col(f"_b_{f}").cast("int") for f in features])
+
+        def pack(batches):
+            for batch in batches:
+                table = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns]).astype(kind)
+                yield pa.RecordBatch.from_arrays([pa.array([table.tobytes()])], ["cells"])
+
+        self.df = binned.mapInArrow(pack, "cells binary").persist()
 
     def n_bins(self, f: str) -> int:
         return len(self.edges[f]) + 2
@@ -79,30 +89,28 @@ class StumpBoost:
         Each task histograms its own rows with NumPy (weights recomputed from the
         lookup tables) and emits at most features x bins cells; a grouped sum merges them.
         """
-        import pandas as pd
-
-        feats, rate = self.features, self.rate
-        lookup = [tables[f] for f in feats]
+        rate, kind, lookup = self.rate, rows.kind, [tables[f] for f in self.features]
         width = max(len(t) for t in lookup)
 
         def histogram(batches):
-            w1 = np.zeros((len(feats), width))
-            w0 = np.zeros((len(feats), width))
-            for pdf in batches:
-                y = pdf["_y"].to_numpy(dtype=float)
-                bins = [pdf[f"_b_{f}"].to_numpy(dtype=np.int64) for f in feats]
-                score = np.zeros(len(y))
-                for table, b in zip(lookup, bins):
-                    score += table[b]
-                w = np.exp(-rate * y * score)
-                pos = y > 0
-                for i, b in enumerate(bins):
-                    w1[i] += np.bincount(b[pos], weights=w[pos], minlength=width)[:width]
-                    w0[i] += np.bincount(b[~pos], weights=w[~pos], minlength=width)[:width]
-            fi, bi = np.nonzero((w1 > 0) | (w0 > 0))
-            yield pd.DataFrame({"f": fi.astype("int32"), "b": bi.astype("int32"), "w1": w1[fi, bi], "w0": w0[fi, bi]})
-
-        cells = rows.df.mapInPandas(histogram, "f int, b int, w1 double, w0 double")
+            # Negative rows have the first half of the cells of a feature, positive rows the second.
+            sums = np.zeros((len(lookup), 2 * width))
+            for batch in batches:
+                for cells in batch.column(0):
+                    label, *bins = np.frombuffer(cells.as_buffer(), kind).reshape(len(lookup) + 1, -1)
+                    score = np.zeros(len(label))
+                    for table, b in zip(lookup, bins):
+                        if table.any():
+                            score += table[b]
+                    positive = label.astype(np.int64) * width
+                    weight = np.exp(-rate * np.where(positive, 1.0, -1.0) * score)
+                    for own, b in zip(sums, bins):
+                        own += np.bincount(positive + b, weight, 2 * width)
+            w0, w1 = sums[:, :width], sums[:, width:]
+            f, b = np.nonzero((w1 > 0) | (w0 > 0))
+            yield pa.RecordBatch.from_arrays([pa.array(f.astype(np.int32)), pa.array(b.astype(np.int32)), pa.array(w1[f, b]), pa.array(w0[f, b])], ["f", "b", "w1", "w0"])
+
+        cells = rows.df.mapInArrow(histogram, "f int, b int, w1 double, w0 double")
         return cells.groupBy("f", "b").agg(F.sum("w1").alias("w1"), F.sum("w0").alias("w0")).collect()
 
     def _best_stump(self, sums, rows: BinnedRows):

@@ -4,7 +4,7 @@ import tempfile
 import numpy as np
 from pyspark.sql import functions as F
 
-from quarry.models.boosting import StumpBoost
+from quarry.models.boosting import BinnedRows, StumpBoost
 from quarry.models.kernels import KernelSVM
 from quarry.plans import access_models, access_search, census_models, spectra
 from quarry.sources.tables import read_table
@@ -97,6 +97,13 @@ def test_boosted_stumps_match_numpy(spark):
     assert np.allclose(got, score, atol=1e-9)
 
 
+def test_boosting_keeps_one_small_number_per_cell(spark):
+    rows = spark.range(5000).select((F.col("id") % 7).cast("double").alias("a"), (F.col("id") % 3).cast("double").alias("b"), (F.col("id") % 2).alias("label"))
+    packed = BinnedRows(rows, ["a", "b"], {"a": [2.5, 4.5], "b": [0.5]}).df
+    assert packed.agg(F.sum(F.length("cells"))).first()[0] == 5000 * 3
+    assert packed.count() < 50
+
+
 def test_census_boosting_beats_majority(spark):
     d = sf_dir("sf0.01")
     rows = census_models._modelling(spark, d)
