@@ -142,22 +142,22 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
 
 
 def token_pieces(docs: DataFrame, serialized: str, id_col: str = "doc_id", text_col: str = "text",
-                 capacity: int = CAPACITY, end: int = END_OF_TEXT) -> DataFrame:
+                 capacity: int = CAPACITY, end: int = END_OF_TEXT, kind: str = "<u4") -> DataFrame:
     """(id, piece, start, length, ids): token ids of each text and an end mark, cut at ``capacity``.
 
-    Only longer texts are cut; their first piece takes what does not fill a whole one.
+    Only longer texts are cut; their first piece takes what does not fill a whole one. ``kind`` is the NumPy type of the stored ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(serialized)
 
     def cut(batches):
-        mark = end.to_bytes(4, "little")
+        mark, size = end.to_bytes(4, "little"), np.dtype(kind).itemsize
         for ids, found in encoded_batches(batches, shared.value):
             rows = []
             for i, tokens in zip(ids.to_pylist(), found):
-                tokens += mark
-                total = len(tokens) // 4
+                tokens = np.frombuffer(tokens + mark, dtype="<u4").astype(kind).tobytes() if size != 4 else tokens + mark
+                total = len(tokens) // size
                 starts = [0, *range(total % capacity or capacity, total, capacity)] if total > capacity else [0]
-                rows += [(i, n, a, b - a, tokens[4 * a:4 * b]) for n, (a, b) in enumerate(zip(starts, [*starts[1:], total]))]
+                rows += [(i, n, a, b - a, tokens[size * a:size * b]) for n, (a, b) in enumerate(zip(starts, [*starts[1:], total]))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))], [id_col, "piece", "start", "length", "ids"])
 
@@ -188,13 +188,13 @@ def _tokenizer(folder: str | None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
 
 
-def _recoded(pieces: DataFrame, old: str, new: str) -> DataFrame:
-    """``pieces`` with the integers in ``ids`` stored as another NumPy type."""
+def _widened(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with four bytes for each of the two-byte integers in ``ids``."""
     at = pieces.columns.index("ids")
 
     def run(batches):
         for batch in batches:
-            ids = [np.frombuffer(i, dtype=old).astype(new).tobytes() for i in batch.column(at).to_pylist()]
+            ids = [np.frombuffer(i, dtype="<u2").astype("<u4").tobytes() for i in batch.column(at).to_pylist()]
             yield batch.set_column(at, "ids", pa.array(ids, pa.binary()))
 
     return map_texts(pieces, run, pieces.schema)
@@ -205,9 +205,10 @@ def packed_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
     The pieces of one ``sequence_id``, joined in the order of ``offset``, are a training sequence.
     The vocabulary has fewer than 2^16 tokens, so ids take two bytes while they are stored and shuffled.
+    The encoding task itself shortens them: a second Python step would double the Python workers of an executor.
     """
-    pieces = _recoded(token_pieces(docs, _tokenizer(folder)), "<u4", "<u2")
-    return _recoded(pack(pieces, ["doc_id", "piece", F.crc32("ids")]), "<u2", "<u4")
+    pieces = token_pieces(docs, _tokenizer(folder), kind="<u2")
+    return _widened(pack(pieces, ["doc_id", "piece", F.crc32("ids")]))
 
 
 def document_sequences(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +36,22 @@ def small_batches(spark: SparkSession) -> None:
         spark.conf.set(name, str(TEXT_ROWS))
 
 
+def release_memory() -> None:
+    """Give memory that this process no longer uses back to the system: Arrow's and, with the GNU C library, everything else."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_texts(df: DataFrame, function, schema: str) -> DataFrame:
-    """``df.mapInArrow`` in small batches. Python workers outlive their tasks, so each task gives unused memory back at its end."""
+    """``df.mapInArrow`` in small batches. Unused memory is given back after each of them, and at the end, as Python workers outlive their tasks."""
     def run(batches):
-        yield from function(batches)
-        pa.default_memory_pool().release_unused()
+        for batch in function(batches):
+            yield batch
+            del batch
+            pa.default_memory_pool().release_unused()
+        release_memory()
 
     small_batches(df.sparkSession)
     return df.mapInArrow(run, schema)

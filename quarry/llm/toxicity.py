@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import map_texts, read_table, rows_with_ids, saved, small_batches
+from quarry.llm.tables import map_texts, read_table, release_memory, rows_with_ids, saved, small_batches
 from quarry.llm.wordhash import SIGNS, text_blocks, word_hashes
 
 FEATURE_BITS = 20
@@ -158,6 +158,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     def toxic(texts: pa.Array) -> pa.Array:
         weights, thresholds = shared.value
         scores = np.array([weights[f].sum() for f in _features(texts, weights != 0)])
+        release_memory()
         return pa.array(scores >= thresholds[0] if len(scores) else np.zeros(0, bool))
 
     small_batches(docs.sparkSession)
