@@ -139,3 +139,11 @@ def test_saved_classifier_gives_the_same_margins(spark):
     assert all(abs(r.margin - before[r.record_id]) < 1e-9 and r.prediction == (r.margin > 0) for r in after)
     few = raw.where("file = 'test'").limit(3)
     assert all(abs(r.margin - before[r.record_id]) < 1e-9 for r in census_models.saved_model_scores(spark, few, path).collect())
+
+
+def test_census_records_of_one_file_are_dealt_to_all_cores(spark):
+    path = tempfile.mkdtemp(prefix="census-")
+    read_table(spark, sf_dir("sf0.001"), "census").coalesce(1).write.parquet(f"{path}/census.parquet")
+    rows = census_models._modelling(spark, path)
+    held = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(held) == spark.sparkContext.defaultParallelism and max(held) < 2 * min(held)
