@@ -11,9 +11,10 @@ N-grams are held as 64-bit hashes. Their common order comes from counts of all n
 the corpus in a fixed number of hash buckets; collisions there only affect speed.
 
 Texts with equal sets form one class with one representative. Among representatives, each
-shared n-gram first links its texts to one leader; whatever that leaves apart is then
-compared across components only. A group of thousands of near copies thus needs about as
-many comparisons as it has members, and still no two similar texts end up apart.
+shared n-gram first links its texts to one leader, the text with the fewest rarer n-grams, which
+is the least changed of a group of copies; whatever that leaves apart is then compared across
+components only. Where many texts share an n-gram, only pairs that their parities allow are passed
+on. No two similar texts end up apart.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -34,6 +35,8 @@ MAX_MATCHES = 4
 PARITY_BITS = 2048
 #: Cost of verifying a candidate, in units of reading one posting.
 VERIFY_COST = 8
+#: Texts that share an n-gram bring their parities along if they are more than this.
+CROWD = 16
 
 
 class SimilarTexts(NamedTuple):
@@ -104,17 +107,22 @@ def _prefixes(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return map_texts(texts, build, "id long, n long, f1 long, f2 long, matches int, prefix array<long>, odd array<long>")
 
 
-def _plausible(pairs: DataFrame, table: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` without those that sizes and parities rule out.
+def _alike(percent: int) -> Column:
+    """Whether the parities of the sets x and y allow that they are similar; null if a set has none.
 
     ``odd`` tells which of 2048 hash buckets hold an odd number of a set's n-grams. Every bucket
     in which two sets differ holds an n-gram that only one of them has.
     """
-    facts = table.select("id", "n", "odd").dropDuplicates(["id"])
     differ = F.aggregate(F.zip_with("x.odd", "y.odd", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda s, v: s + v)
+    return (100 + percent) * differ <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
+
+
+def _plausible(pairs: DataFrame, table: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those that sizes and parities rule out."""
+    facts = table.select("id", "n", "odd").dropDuplicates(["id"])
     return (pairs.join(facts.alias("x"), F.col("a") == F.col("x.id")).join(facts.alias("y"), F.col("b") == F.col("y.id"))
             .where(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-            .where((100 + percent) * differ <= (100 - percent) * (F.col("x.n") + F.col("y.n"))).select("a", "b"))
+            .where(_alike(percent)).select("a", "b"))
 
 
 def _meetings(split: DataFrame, percent: int) -> DataFrame:
@@ -123,7 +131,8 @@ def _meetings(split: DataFrame, percent: int) -> DataFrame:
     Every such pair has a member outside the gram's main part, so only those look for partners.
     With the overlap that both sizes together ask for, the first ``matches`` common n-grams of
     two similar sets lie before a limit tighter than either prefix. Copies with many changes
-    start with the n-grams that only they have, and so never meet.
+    start with the n-grams that only they have, and so never meet. Nor do members of a crowd whose
+    parities differ too much.
     """
     x, y = split.where("part <> main").alias("x"), split.alias("y")
     first = F.col("x.id") < F.col("y.id")
@@ -133,7 +142,8 @@ def _meetings(split: DataFrame, percent: int) -> DataFrame:
     return x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.part") != F.col("y.part"))
                   & ((F.col("y.part") == F.col("y.main")) | first)
                   & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & early("x") & early("y")
-                  & ((100 + percent) * reach >= percent * (F.col("x.n") + F.col("y.n"))))
+                  & ((100 + percent) * reach >= percent * (F.col("x.n") + F.col("y.n")))
+                  & F.coalesce(_alike(percent), F.lit(True)))
 
 
 def _candidates(split: DataFrame, percent: int) -> DataFrame:
@@ -189,14 +199,15 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     postings = (rows_without_ids(table.where("n > 0 and id is not null"), "id", copies)
                 .select("id", "n", "matches", F.posexplode("prefix").alias("at", "gram"))
                 .select("gram", "id", F.expr("(n << 32) | (at << 3) | matches").alias("info")))
-    leaders = postings.groupBy("gram").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").drop("last")
-    postings = saved(postings.join(leaders, "gram").select("gram", "id", "leader", F.expr("info >> 32").alias("n"),
+    leaders = (postings.groupBy("gram").agg(F.min(F.struct(F.expr("(info >> 3) & 536870911").alias("at"), "id", F.expr("info >> 32").alias("n"))).alias("first"),
+                                            F.min("id").alias("low"), F.max("id").alias("high"))
+               .where("low < high").select("gram", F.col("first.id").alias("leader"), F.col("first.n").alias("leader_n")))
+    postings = saved(postings.join(leaders, "gram").select("gram", "id", "leader", "leader_n", F.expr("info >> 32").alias("n"),
                                                            F.expr("(info >> 3) & 536870911").alias("at"), F.expr("info & 7").alias("matches")), "postings")
     links = None
     if not all_links:
-        stars = saved(postings.where("id <> leader").groupBy(F.col("leader").alias("a"), F.col("id").alias("b"))
-                      .agg(F.count("*").alias("shared"), F.first("matches").alias("matches"), (F.first("n") - F.max("at")).alias("rest"), F.first("n").alias("n"))
-                      .where(f"shared >= matches and 100 * (shared + rest - 1) >= {percent} * n").select("a", "b"), "stars")
+        stars = saved(postings.where(f"id <> leader and 100 * least(n, leader_n) >= {percent} * greatest(n, leader_n)")
+                      .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct(), "stars")
         links = saved(_verified(saved(_plausible(stars, table, percent), "plausible"), texts, words, percent), "links")
         groups = connected_components(links)
         postings = postings.join(groups, postings["id"] == groups["node"], "left").withColumn("part", F.coalesce("component", "id"))
@@ -204,8 +215,11 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         postings = postings.withColumn("part", F.col("id"))
 
     main = (postings.groupBy("gram", "part").agg(F.count("*").alias("size")).groupBy("gram")
-            .agg(F.max_by("part", "size").alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts"))
+            .agg(F.max_by("part", "size").alias("main"), F.sum("size").alias("texts"), F.count("*").alias("parts")).where("parts > 1").drop("parts"))
     split = saved(postings.select("gram", "id", "n", "at", "matches", "part").join(main, "gram"), "split")
+    crowded = F.col("texts") > CROWD
+    split = saved(split.where(crowded).join(table.select("id", "odd").dropDuplicates(["id"]), "id")
+                  .unionByName(split.where(~crowded).withColumn("odd", F.lit(None).cast("array<long>"))), "crowds")
     across = _candidates(split, percent)
     if links is None:
         return SimilarTexts(members.drop("size"), _verified(saved(_plausible(across, table, percent), "plausible"), texts, words, percent))
