@@ -5,6 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.models.boosting import BinnedRows, StumpBoost
+from quarry.models import kernels
 from quarry.models.kernels import KernelSVM
 from quarry.plans import access_models, access_search, census_models, spectra
 from quarry.sources.tables import read_table
@@ -60,6 +61,28 @@ def test_svm_learns_xor_where_linear_cannot(spark):
     assert acc(rbf) > 0.85 and acc(lin) < 0.7
 
 
+def test_classifiers_fitted_together_share_passes_and_reach_the_least_cost(spark, monkeypatch):
+    # Made-up points for the test: two overlapping clouds.
+    rng = np.random.default_rng(4)
+    label = np.arange(600) % 2
+    points = rng.normal(0, 1, (600, 2)) + label[:, None]
+    train = spark.createDataFrame([(i, float(a), float(b), int(y)) for i, ((a, b), y) in enumerate(zip(points, label))], "record_id long, a double, b double, label int")
+    passes, summed = [], kernels.summed
+    monkeypatch.setattr(kernels, "summed", lambda *given: passes.append(1) or summed(*given))
+    settings = [KernelSVM(["a", "b"], kernel, C, 0.5, landmarks=30) for kernel, C in (("rbf", 1.0), ("linear", 4.0))]
+    together = kernels.fit_together(settings, train)
+    shared = len(passes)
+    alone = [setting.fit(train) for setting in settings]
+    assert len(passes) - shared > 1.5 * shared
+    for setting, model, single in zip(settings, together, alone):
+        values = kernels.kernel_matrix(points, model.landmarks, model.kernel, model.gamma)
+        among = kernels.kernel_matrix(model.landmarks, model.landmarks, model.kernel, model.gamma)
+        cost = lambda w: w[:-1] @ among @ w[:-1] / 2 + setting.C * np.maximum(1 - (2 * label - 1) * (values @ w[:-1] + w[-1]), 0).sum()
+        assert np.allclose(values @ model.weights[:-1], values @ single.weights[:-1], atol=1e-6)
+        least = min(cost(model.weights * (1 + size * rng.normal(size=len(model.weights)))) for size in (1e-3, 1e-2, 1e-1) for _ in range(200))
+        assert cost(model.weights) < 1.002 * least
+
+
 def test_boosted_stumps_match_numpy(spark):
     # Made-up rows for the test; a brute-force stump search in NumPy must choose the same splits.
     rng = np.random.default_rng(1)
